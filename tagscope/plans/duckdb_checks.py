@@ -1,0 +1,207 @@
+"""DuckDB SQL that states, independently of the Spark plans, what several
+jobs return on their default parameters.  The tests run each statement over
+the same parquet tables (registered as views under their table names) and
+compare the rows with the job's output.
+
+The address and day rules are restated here with numeric ranges and casts,
+not with the regular expressions the Spark code uses, so the two are
+independent checks of each other.
+"""
+
+# Valid dotted-quad address with its number; NULL number when malformed.
+_IP_NUMBER = r"""CASE WHEN regexp_full_match(ipid, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+      AND CAST(split_part(ipid, '.', 1) AS BIGINT) <= 255 AND CAST(split_part(ipid, '.', 2) AS BIGINT) <= 255
+      AND CAST(split_part(ipid, '.', 3) AS BIGINT) <= 255 AND CAST(split_part(ipid, '.', 4) AS BIGINT) <= 255
+  THEN CAST(split_part(ipid, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ipid, '.', 2) AS BIGINT) * 65536
+     + CAST(split_part(ipid, '.', 3) AS BIGINT) * 256 + CAST(split_part(ipid, '.', 4) AS BIGINT) END"""
+
+_PRIVATE = "(num BETWEEN 167772160 AND 184549375 OR num BETWEEN 2886729728 AND 2887778303 OR num BETWEEN 3232235520 AND 3232301055)"
+
+# Normalised day of dt: year-month-day with hyphens, optional time part.
+_DAY = r"""TRY_CAST(CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?')
+  THEN split_part(split_part(dt, ' ', 1), '-', 1) || '-' || lpad(split_part(split_part(dt, ' ', 1), '-', 2), 2, '0')
+       || '-' || lpad(split_part(split_part(dt, ' ', 1), '-', 3), 2, '0') END AS DATE)"""
+
+OBS_WITH_NUMBER = f"(SELECT *, {_IP_NUMBER} AS num, {_DAY} AS nday FROM profile_tag_ip)"
+
+PUBLIC_IPS_SQL = f"""
+SELECT ipid, tagid, tagweight, dt, ingest_ts FROM {OBS_WITH_NUMBER} o
+WHERE num IS NOT NULL AND NOT {_PRIVATE}
+"""
+
+PUBLIC_IPS_LEGACY_SQL = f"""
+SELECT ipid, tagid, tagweight, dt, ingest_ts FROM {OBS_WITH_NUMBER} o
+WHERE num IS NOT NULL AND NOT (num > 167772160 AND num < 184549375)
+"""
+
+IPV4_NUMBERS_SQL = f"""
+SELECT ipid, num AS ip_number, CASE WHEN num IS NULL THEN NULL ELSE {_PRIVATE} END AS private
+FROM (SELECT DISTINCT ipid FROM profile_tag_ip WHERE ipid IS NOT NULL) d, LATERAL (SELECT {_IP_NUMBER} AS num) x
+"""
+
+SLICE_NORMALIZED_DAY_SQL = f"""
+SELECT ipid, tagid, tagweight, dt, ingest_ts FROM {OBS_WITH_NUMBER} o WHERE nday = DATE '2020-06-01'
+"""
+
+SLICE_DATE_RANGE_SQL = """
+SELECT ipid, tagid, tagweight, dt, ingest_ts FROM profile_tag_ip WHERE dt >= '2020-06-01' AND dt <= '2020-06-07'
+"""
+
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT DISTINCT ipid, tagid, tagweight FROM profile_tag_ip
+WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL
+"""
+
+ENCODE_ENTRIES_SQL = """
+SELECT ipid, tagid, tagweight, CASE WHEN tagweight IS NULL THEN tagid ELSE tagid || ':' || tagweight END AS entry
+FROM (""" + DEDUPE_OBSERVATIONS_SQL + ") d"
+
+IP_SCORE_SUMS_SQL = """
+SELECT d.ipid, COUNT(*) AS n_entries, CAST(SUM(COALESCE(t.points, 0)) AS BIGINT) AS score
+FROM (""" + DEDUPE_OBSERVATIONS_SQL + """) d LEFT JOIN tag_points t ON trim(d.tagid) = t.tagid
+GROUP BY d.ipid
+"""
+
+TAG_POINTS_LOOKUP_SQL = """
+SELECT o.ipid, o.tagid, o.tagweight, o.dt, CAST(COALESCE(t.points, 0) AS INTEGER) AS points
+FROM profile_tag_ip o LEFT JOIN tag_points t ON trim(o.tagid) = t.tagid
+WHERE o.dt = '2020-06-07' AND o.tagid IS NOT NULL
+"""
+
+TAG_LIST_RENDER_SQL = """
+SELECT ipid, '{' || string_agg(e, ', ' ORDER BY e) || '}' AS tag_list
+FROM (SELECT ipid, CASE WHEN tagweight IS NULL THEN tagid ELSE tagid || ':' || tagweight END AS e
+      FROM (""" + DEDUPE_OBSERVATIONS_SQL + """) d) x
+GROUP BY ipid
+"""
+
+DUPLICATE_OBSERVATIONS_SQL = """
+SELECT ipid, tagid, tagweight, dt, ingest_ts, COUNT(*) AS copies FROM profile_tag_ip
+GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+LATE_OBSERVATIONS_SQL = f"""
+SELECT ipid, tagid, tagweight, dt, ingest_ts, nday AS day,
+       (epoch_us(ingest_ts) - epoch_us(CAST(nday AS TIMESTAMP) + INTERVAL 1 DAY)) / 3600000000.0 AS lateness_hours
+FROM {OBS_WITH_NUMBER} o
+WHERE nday IS NOT NULL AND epoch_us(ingest_ts) >= epoch_us(CAST(nday AS TIMESTAMP) + INTERVAL 2 DAY)
+"""
+
+OBSERVATION_QUALITY_DAILY_SQL = f"""
+WITH o AS {OBS_WITH_NUMBER},
+d AS (SELECT nday, COUNT(*) AS n_distinct FROM (SELECT DISTINCT ipid, tagid, tagweight, dt, ingest_ts, nday FROM o) x GROUP BY nday)
+SELECT o.nday AS day, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE ipid IS NULL) AS null_ip,
+       COUNT(*) FILTER (WHERE tagid IS NULL) AS null_tag,
+       COUNT(*) FILTER (WHERE tagweight IS NULL) AS null_weight,
+       COUNT(*) FILTER (WHERE ipid IS NOT NULL AND num IS NULL) AS bad_ip,
+       COUNT(*) FILTER (WHERE num IS NOT NULL AND {_PRIVATE}) AS private_ip,
+       COUNT(*) - any_value(d.n_distinct) AS repeated_rows,
+       COUNT(*) FILTER (WHERE o.nday IS NOT NULL AND epoch_us(ingest_ts) >= epoch_us(CAST(o.nday AS TIMESTAMP) + INTERVAL 2 DAY)) AS late_rows,
+       COUNT(DISTINCT ipid) AS distinct_ips
+FROM o JOIN d ON o.nday IS NOT DISTINCT FROM d.nday
+GROUP BY o.nday
+"""
+
+HEAVY_IPS_SQL = f"""
+WITH o AS (SELECT * FROM {OBS_WITH_NUMBER} x WHERE nday IS NOT NULL AND ipid IS NOT NULL),
+t AS (SELECT nday, COUNT(*) AS total FROM o GROUP BY nday),
+i AS (SELECT nday, ipid, COUNT(*) AS n_rows,
+             COUNT(DISTINCT CASE WHEN tagid IS NOT NULL THEN tagid || chr(1) || COALESCE(tagweight, chr(2)) END) AS n_entries
+      FROM o GROUP BY nday, ipid)
+SELECT i.nday AS day, ipid, n_rows, n_entries, n_rows / total AS day_share
+FROM i JOIN t USING (nday) WHERE n_rows > 0.01 * total
+"""
+
+UNKNOWN_TAGS_SQL = f"""
+SELECT tagid, COUNT(*) AS n_rows, COUNT(DISTINCT ipid) AS n_ips, MIN(nday) AS first_day, MAX(nday) AS last_day
+FROM {OBS_WITH_NUMBER} o
+WHERE tagid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tag_points t WHERE t.tagid = trim(o.tagid))
+GROUP BY tagid
+"""
+
+WEIGHT_CONFLICTS_SQL = """
+SELECT ipid, tagid, list_sort(list(DISTINCT tagweight), 'ASC', 'NULLS FIRST') AS weights, CAST(COUNT(DISTINCT COALESCE(tagweight, chr(1))) AS INTEGER) AS n_weights
+FROM (SELECT DISTINCT ipid, tagid, tagweight FROM profile_tag_ip WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL) d
+GROUP BY ipid, tagid HAVING COUNT(*) >= 2
+"""
+
+TAG_DAILY_PREVALENCE_SQL = f"""
+WITH o AS (SELECT * FROM {OBS_WITH_NUMBER} x WHERE nday IS NOT NULL AND tagid IS NOT NULL AND num IS NOT NULL AND NOT {_PRIVATE}),
+d AS (SELECT nday, COUNT(DISTINCT ipid) AS ips FROM o GROUP BY nday)
+SELECT o.nday AS day, tagid, COUNT(DISTINCT ipid) AS n_ips, COUNT(*) AS n_rows, COUNT(DISTINCT ipid) / any_value(d.ips) AS share
+FROM o JOIN d USING (nday) GROUP BY o.nday, tagid
+"""
+
+IP_ACTIVITY_SPAN_SQL = f"""
+SELECT ipid, MIN(nday) AS first_day, MAX(nday) AS last_day, COUNT(DISTINCT nday) AS active_days, COUNT(*) AS n_rows,
+       COUNT(DISTINCT tagid) AS n_tags, MIN(ingest_ts) AS first_ingest, MAX(ingest_ts) AS last_ingest
+FROM {OBS_WITH_NUMBER} o WHERE ipid IS NOT NULL AND nday IS NOT NULL GROUP BY ipid
+"""
+
+SUBJECT_COUNT_SQL = f"""
+SELECT COUNT(DISTINCT ipid) AS n_subjects FROM {OBS_WITH_NUMBER} o
+WHERE nday = DATE '2020-06-01' AND ipid IS NOT NULL AND tagid IS NOT NULL
+"""
+
+ITEM_COUNTS_SQL = f"""
+SELECT tagid AS item, COUNT(DISTINCT ipid) AS n FROM {OBS_WITH_NUMBER} o
+WHERE nday = DATE '2020-06-01' AND ipid IS NOT NULL AND tagid IS NOT NULL GROUP BY tagid
+"""
+
+_TX = f"(SELECT DISTINCT ipid AS subject, tagid AS item FROM {OBS_WITH_NUMBER} o WHERE nday = DATE '2020-06-01' AND ipid IS NOT NULL AND tagid IS NOT NULL)"
+
+PAIR_COUNTS_SQL = f"""
+SELECT a.item AS item_a, b.item AS item_b, COUNT(*) AS n_ab FROM {_TX} a JOIN {_TX} b ON a.subject = b.subject AND a.item > b.item
+GROUP BY 1, 2
+"""
+
+CANDIDATE_PAIRS_SQL = f"""
+WITH c AS ({ITEM_COUNTS_SQL})
+SELECT a.item AS item_a, b.item AS item_b, a.n AS n_a, b.n AS n_b FROM c a JOIN c b ON a.item > b.item
+"""
+
+JOINED_PAIR_COUNTS_SQL = f"""
+WITH c AS ({ITEM_COUNTS_SQL}), p AS ({PAIR_COUNTS_SQL})
+SELECT p.item_a, p.item_b, a.n AS n_a, b.n AS n_b, p.n_ab FROM p JOIN c a ON p.item_a = a.item JOIN c b ON p.item_b = b.item
+"""
+
+ASSOCIATION_RULES_ROWS_SQL = f"""
+WITH o AS (SELECT ipid AS subject, tagid AS item FROM {OBS_WITH_NUMBER} x WHERE nday = DATE '2020-06-01' AND ipid IS NOT NULL AND tagid IS NOT NULL),
+m AS (SELECT subject, item, COUNT(*) AS k FROM o GROUP BY 1, 2),
+n AS (SELECT COUNT(DISTINCT subject) AS n FROM o),
+c AS (SELECT item, COUNT(*) AS c FROM o GROUP BY item),
+p AS (SELECT a.item AS item_a, b.item AS item_b, SUM(a.k * b.k) AS n_ab FROM m a JOIN m b ON a.subject = b.subject AND a.item > b.item GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT p.item_a, p.item_b, ca.c AS n_a, cb.c AS n_b, CAST(p.n_ab AS BIGINT) AS n_ab,
+         p.n_ab / n.n AS support, p.n_ab / ca.c AS conf_a_b, p.n_ab / cb.c AS conf_b_a
+  FROM p JOIN c ca ON p.item_a = ca.item JOIN c cb ON p.item_b = cb.item, n
+) r WHERE support > 0.01 AND conf_a_b > 0.5 AND conf_b_a > 0.5
+"""
+
+ASSOCIATION_RULES_ITEMS_SQL = """
+WITH tx AS (SELECT DISTINCT subject, item FROM subject_items WHERE subject IS NOT NULL AND item IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT subject) AS n FROM tx),
+c AS (SELECT item, COUNT(*) AS c FROM tx GROUP BY item),
+p AS (SELECT a.item AS item_a, b.item AS item_b, COUNT(*) AS n_ab FROM tx a JOIN tx b ON a.subject = b.subject AND a.item > b.item GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT p.item_a, p.item_b, ca.c AS n_a, cb.c AS n_b, p.n_ab,
+         p.n_ab / n.n AS support, p.n_ab / ca.c AS conf_a_b, p.n_ab / cb.c AS conf_b_a
+  FROM p JOIN c ca ON p.item_a = ca.item JOIN c cb ON p.item_b = cb.item, n
+) r WHERE support > 0.01 AND conf_a_b > 0.5 AND conf_b_a > 0.5
+"""
+
+INDEX_DUPLICATE_IDS_SQL = """
+SELECT id, COUNT(*) AS n_rows, COUNT(DISTINCT COALESCE(doc, chr(1))) AS n_distinct_docs,
+       MIN(emitted_at) AS first_emitted, MAX(emitted_at) AS last_emitted
+FROM index_documents WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+"""
+
+IDENTICAL_PROFILE_GROUPS_SQL = f"""
+WITH s AS (
+  SELECT ipid, list_sort(list(DISTINCT tagid)) AS tags FROM {OBS_WITH_NUMBER} o
+  WHERE dt = '2020-06-07' AND tagid IS NOT NULL AND num IS NOT NULL AND NOT {_PRIVATE}
+  GROUP BY ipid
+)
+SELECT tags, COUNT(*) AS n_ips, MIN(ipid) AS sample_ip FROM s WHERE len(tags) >= 5 GROUP BY tags HAVING COUNT(*) >= 2
+"""

@@ -55,3 +55,34 @@ def build_session(app_name: str = "tagscope", master: str | None = None) -> Spar
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``tagscope`` importable in Python workers.
+
+    Jobs whose tasks run Python code (bulk delivery, pandas-backed steps)
+    need the package on every executor.  When it is not installed there,
+    this zips the package once per application into the shared folder and
+    adds it with ``addPyFile``."""
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_folder(spark, "package")
+    local = target[len("file:") :] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "tagscope.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -23,6 +23,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagscope.session import ship_package
+
 ACTION_SCHEMA = "index STRING, doc_type STRING, id STRING, doc STRING"
 DEFAULT_BATCH_SIZE = 1000
 
@@ -111,6 +113,7 @@ def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE)
     """Sends every action through ``transport`` from the executors."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
+    ship_package(actions.sparkSession)
 
     def send_partition(rows: Iterator) -> None:
         from pyspark import TaskContext

@@ -98,9 +98,9 @@ def index_actions(docs: DataFrame, index: str, doc_type: str = "_doc", id_col: s
     return docs.select(F.lit(index).alias("index"), F.lit(doc_type).alias("doc_type"), id_expr.alias("id"), F.col(doc_col).alias("doc"))
 
 
-def _batches(rows: Iterable, size: int) -> Iterator[list[dict]]:
+def _batches(records: Iterable[dict], size: int) -> Iterator[list[dict]]:
     batch: list[dict] = []
-    for r in rows:
+    for r in records:
         batch.append({"index": r["index"], "doc_type": r["doc_type"], "id": r["id"], "doc": r["doc"]})
         if len(batch) >= size:
             yield batch
@@ -109,23 +109,40 @@ def _batches(rows: Iterable, size: int) -> Iterator[list[dict]]:
         yield batch
 
 
-def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-    """Sends every action through ``transport`` from the executors."""
+def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
+    """Sends every action through ``transport`` from the executors and returns
+    how many were accepted.
+
+    Runs as ``mapInPandas`` over Arrow batches: each task streams its
+    partition, cuts it into requests of at most ``batch_size`` actions and
+    reports one status row per request; only the total reaches the driver."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
     ship_package(actions.sparkSession)
 
-    def send_partition(rows: Iterator) -> None:
+    def send_partition(frames):
+        import pandas as pd
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        for n, batch in enumerate(_batches(rows, batch_size)):
+
+        def records():
+            for pdf in frames:
+                pdf = pdf.astype(object).where(pdf.notna(), None)
+                yield from pdf.to_dict("records")
+
+        sent = []
+        for n, batch in enumerate(_batches(records(), batch_size)):
             statuses = transport.send(part, n, batch)
             rejected = [s for s in statuses if not s.get("ok")]
             if rejected or len(statuses) != len(batch):
                 raise RejectedItemError(f"index rejected {len(rejected)} of {len(batch)} items in partition {part}")
+            sent.append(len(batch))
+        yield pd.DataFrame({"sent": pd.Series(sent, dtype="int64")})
 
-    actions.foreachPartition(send_partition)
+    out = actions.select("index", "doc_type", "id", "doc").mapInPandas(send_partition, "sent BIGINT")
+    total = out.agg(F.sum("sent")).first()[0]
+    return int(total or 0)
 
 
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:

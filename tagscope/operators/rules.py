@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.operators.pairs import DEFAULT_BLOCK_SIZE, block_pairs, blocks_needed
+from tagscope.session import materialize
 
 COUNTING_MODES = ("distinct", "rows")
 RULE_COLUMNS = ("item_a", "item_b", "n_a", "n_b", "n_ab", "support", "conf_a_b", "conf_b_a")
@@ -53,12 +54,17 @@ def subject_item_counts(tx: DataFrame, counting: str = "distinct", keys: tuple[s
     return grouped.agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_from_subject_items(sic: DataFrame, counting: str = "distinct", keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., item, n`` from pre-aggregated ``(subject, item, n)`` rows:
+    subjects per item (distinct) or summed multiplicities (rows)."""
+    _check_counting(counting)
+    agg = F.count(F.lit(1)) if counting == "distinct" else F.sum("n")
+    return sic.groupBy(*keys, "item").agg(agg.cast("bigint").alias("n"))
+
+
 def item_counts(tx: DataFrame, counting: str = "distinct", keys: tuple[str, ...] = ()) -> DataFrame:
     """``keys..., item, n``: subjects having the item (distinct) or its rows."""
-    _check_counting(counting)
-    if counting == "rows":
-        return tx.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("n"))
-    return subject_item_counts(tx, "distinct", keys).groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("n"))
+    return counts_from_subject_items(subject_item_counts(tx, counting, keys), counting, keys)
 
 
 def subject_count(tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -66,17 +72,21 @@ def subject_count(tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return tx.groupBy(*keys).agg(F.count_distinct("subject").alias("n_subjects"))
 
 
+def baskets_from_subject_items(sic: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., subject, items, n_items`` from ``(subject, item, n)`` rows."""
+    return (
+        sic.groupBy(*keys, "subject")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
+        .withColumn("n_items", F.size("items"))
+    )
+
+
 def baskets(tx: DataFrame, counting: str = "distinct", keys: tuple[str, ...] = ()) -> DataFrame:
     """``keys..., subject, items, n_items``: each subject's distinct items with
     their multiplicity, sorted by item.  Built from the pre-aggregated
     ``(subject, item, n)`` rows, so a heavy subject contributes one entry
     per distinct item, not one per row."""
-    return (
-        subject_item_counts(tx, counting, keys)
-        .groupBy(*keys, "subject")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
-        .withColumn("n_items", F.size("items"))
-    )
+    return baskets_from_subject_items(subject_item_counts(tx, counting, keys), keys)
 
 
 def basket_pairs(basket_df: DataFrame, keys: tuple[str, ...] = (), block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -132,11 +142,11 @@ def join_pair_counts(pairs: DataFrame, counts: DataFrame, keys: tuple[str, ...]
     )
 
 
-def with_subject_total(df: DataFrame, tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Adds ``_N``, the number of distinct subjects (per key)."""
+def with_subject_total(df: DataFrame, subjects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``_N``, the number of distinct subjects in ``subjects`` (per key)."""
     if not keys:
-        return df.withColumn("_N", tx.select(F.count_distinct("subject")).scalar())
-    totals = subject_count(tx, keys).withColumnRenamed("n_subjects", "_N")
+        return df.withColumn("_N", subjects.select(F.count_distinct("subject")).scalar())
+    totals = subject_count(subjects, keys).withColumnRenamed("n_subjects", "_N")
     return df.join(totals, list(keys))
 
 
@@ -169,7 +179,8 @@ def filter_strong_rules(rules: DataFrame, min_support: float = 0.01, min_confide
 def frequent_items(tx: DataFrame, min_support: float, keys: tuple[str, ...] = ()) -> DataFrame:
     """``keys..., item, n`` for items carried by more than ``min_support`` of
     the subjects (distinct counting)."""
-    counts = with_subject_total(item_counts(tx, "distinct", keys), tx, keys)
+    sic = subject_item_counts(tx, "distinct", keys)
+    counts = with_subject_total(counts_from_subject_items(sic, "distinct", keys), sic, keys)
     return counts.where(F.col("n") / F.col("_N") > F.lit(min_support)).select(*keys, "item", "n")
 
 
@@ -182,19 +193,26 @@ def all_rule_metrics(
 ) -> DataFrame:
     """Metrics for every co-occurring pair.  With ``prune_below_support`` (only
     valid in distinct mode), items at or below that support are dropped
-    before pairing."""
+    before pairing.
+
+    Subject totals, item counts and baskets all derive from one
+    pre-aggregated ``(subject, item, n)`` relation, checkpointed once, so
+    the input is scanned and deduplicated a single time however many
+    branches read it."""
     _check_counting(counting)
+    sic = materialize(subject_item_counts(tx, counting, keys))
+    counts = counts_from_subject_items(sic, counting, keys)
     if prune_below_support is not None:
         if counting != "distinct":
             raise ValueError("support pruning is only exact in distinct mode")
-        counts = frequent_items(tx, prune_below_support, keys)
-        tx_used = tx.join(counts.select(*keys, "item"), [*keys, "item"], "left_semi")
+        counts = with_subject_total(counts, sic, keys)
+        counts = counts.where(F.col("n") / F.col("_N") > F.lit(prune_below_support)).select(*keys, "item", "n")
+        sic_used = sic.join(counts.select(*keys, "item"), [*keys, "item"], "left_semi")
     else:
-        counts = item_counts(tx, counting, keys)
-        tx_used = tx
-    pairs = pair_counts(basket_pairs(baskets(tx_used, counting, keys), keys, block_size), keys)
+        sic_used = sic
+    pairs = pair_counts(basket_pairs(baskets_from_subject_items(sic_used, keys), keys, block_size), keys)
     joined = join_pair_counts(pairs, counts, keys)
-    return rule_metrics(with_subject_total(joined, tx, keys), "_N", keys)
+    return rule_metrics(with_subject_total(joined, sic, keys), "_N", keys)
 
 
 def mine_rules(

@@ -86,3 +86,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns a
+    DataFrame reading it back, with its lineage cut.
+
+    Used for a small intermediate that several branches of one job read (so
+    the input is scanned once); a lost executor costs a re-read of the
+    checkpoint, not a recomputation."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

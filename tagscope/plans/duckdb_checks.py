@@ -205,3 +205,133 @@ WITH s AS (
 )
 SELECT tags, COUNT(*) AS n_ips, MIN(ipid) AS sample_ip FROM s WHERE len(tags) >= 5 GROUP BY tags HAVING COUNT(*) >= 2
 """
+
+# Scores of every day from 2020-05-25 to 2020-06-10 (dt written exactly
+# yyyy-MM-dd and a valid date), one row per (tag_time, ip).
+DAILY_IP_SCORES_BACKFILL_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT dt, ipid, tagid, tagweight, {_IP_NUMBER} AS num FROM profile_tag_ip
+  WHERE regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(dt AS DATE) IS NOT NULL
+    AND dt BETWEEN '2020-05-25' AND '2020-06-10' AND tagid IS NOT NULL
+), p AS (
+  SELECT e.dt, e.ipid, e.tagid, e.tagweight, COALESCE(t.points, 0) AS points
+  FROM e LEFT JOIN tag_points t ON trim(e.tagid) = t.tagid
+  WHERE num IS NOT NULL AND NOT {_PRIVATE}
+), tp AS (
+  SELECT dt, ipid, map_from_entries(list({{'k': k, 'v': v}} ORDER BY k)) AS tag_points
+  FROM (SELECT DISTINCT dt, ipid, trim(tagid) AS k, points AS v FROM p) x GROUP BY dt, ipid
+)
+SELECT p.dt AS tag_time, p.ipid AS ip, CAST(SUM(points) AS BIGINT) AS score,
+       '{{' || string_agg(CASE WHEN tagweight IS NULL THEN tagid ELSE tagid || ':' || tagweight END, ', '
+                         ORDER BY CASE WHEN tagweight IS NULL THEN tagid ELSE tagid || ':' || tagweight END) || '}}' AS tag_list,
+       any_value(tp.tag_points) AS tag_points
+FROM p JOIN tp ON p.dt = tp.dt AND p.ipid = tp.ipid
+GROUP BY p.dt, p.ipid HAVING COUNT(*) >= 5
+"""
+
+IP_SCORE_DAILY_TREND_SQL = f"""
+WITH s AS (SELECT ip, tag_time, score FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b)
+SELECT ip, tag_time, score,
+       lag(tag_time) OVER w AS prev_time, lag(score) OVER w AS prev_score, score - lag(score) OVER w AS delta,
+       CAST(row_number() OVER w AS INTEGER) AS days_scored
+FROM s WINDOW w AS (PARTITION BY ip ORDER BY tag_time)
+"""
+
+SCORE_DISTRIBUTION_DAILY_SQL = f"""
+WITH h AS (
+  SELECT tag_time, CAST(floor(score / 10) * 10 AS BIGINT) AS bucket, COUNT(*) AS n_ips
+  FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b GROUP BY 1, 2
+)
+SELECT tag_time, bucket, n_ips,
+       SUM(n_ips) OVER (PARTITION BY tag_time ORDER BY bucket) / SUM(n_ips) OVER (PARTITION BY tag_time) AS cum_share
+FROM h
+"""
+
+TOP_IPS_BY_SCORE_DAILY_SQL = f"""
+SELECT tag_time, CAST(rk AS INTEGER) AS rank, ip, score FROM (
+  SELECT tag_time, ip, score, row_number() OVER (PARTITION BY tag_time ORDER BY score DESC, ip ASC) AS rk
+  FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b
+) r WHERE rk <= 100
+"""
+
+SCORE_ANOMALIES_SQL = f"""
+WITH s AS (SELECT ip, tag_time, score FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b),
+o AS (
+  SELECT a.ip, a.tag_time, a.score, COUNT(*) AS n, AVG(b.score) AS mean_other, STDDEV_SAMP(b.score) AS std_other
+  FROM s a JOIN s b ON a.ip = b.ip AND a.tag_time <> b.tag_time GROUP BY 1, 2, 3
+)
+SELECT ip, tag_time, score, mean_other, std_other, (score - mean_other) / std_other AS z
+FROM o WHERE n >= 3 AND std_other > 0 AND abs((score - mean_other) / std_other) > 3
+"""
+
+TAG_POINTS_COVERAGE_SQL = f"""
+WITH s AS (SELECT ip, tag_points FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b WHERE tag_time = '2020-06-07'),
+c AS (SELECT k AS tagid, COUNT(*) AS n FROM (SELECT unnest(map_keys(tag_points)) AS k FROM s) x GROUP BY k),
+t AS (SELECT COUNT(*) AS total FROM s)
+SELECT p.tagid, p.points, COALESCE(c.n, 0) AS n_ips, CASE WHEN t.total > 0 THEN COALESCE(c.n, 0) / t.total ELSE 0.0 END AS share
+FROM tag_points p LEFT JOIN c ON p.tagid = c.tagid, t
+"""
+
+IP_PROFILE_CHANGES_SQL = """
+WITH b AS (SELECT DISTINCT ipid, tagid FROM profile_tag_ip WHERE dt = '2020-06-06' AND ipid IS NOT NULL AND tagid IS NOT NULL),
+a AS (SELECT DISTINCT ipid, tagid FROM profile_tag_ip WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL),
+ips AS (SELECT ipid FROM a UNION SELECT ipid FROM b),
+added AS (SELECT ipid, list_sort(list(tagid)) AS l FROM (SELECT * FROM a EXCEPT SELECT * FROM b) x GROUP BY ipid),
+removed AS (SELECT ipid, list_sort(list(tagid)) AS l FROM (SELECT * FROM b EXCEPT SELECT * FROM a) x GROUP BY ipid)
+SELECT ips.ipid, COALESCE(added.l, []::VARCHAR[]) AS added, COALESCE(removed.l, []::VARCHAR[]) AS removed
+FROM ips LEFT JOIN added USING (ipid) LEFT JOIN removed USING (ipid)
+WHERE added.l IS NOT NULL OR removed.l IS NOT NULL
+"""
+
+OBSERVATION_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT ipid, tagid, tagweight, dt, ingest_ts,
+         NULLIF(concat_ws(',',
+           CASE WHEN ipid IS NULL THEN 'null_ip' END,
+           CASE WHEN ipid IS NOT NULL AND num IS NULL THEN 'bad_ip' END,
+           CASE WHEN tagid IS NULL THEN 'null_tag' END,
+           CASE WHEN nday IS NULL THEN 'bad_day' END), '') AS reason
+  FROM {OBS_WITH_NUMBER} o
+) q WHERE reason IS NOT NULL
+"""
+
+OBSERVATIONS_PARTITIONED_SQL = f"""
+SELECT ipid, tagid, tagweight, dt, ingest_ts, nday AS day FROM {OBS_WITH_NUMBER} o WHERE nday IS NOT NULL
+"""
+
+RULE_STABILITY_SQL = f"""
+WITH tx AS (
+  SELECT DISTINCT nday AS day, ipid AS subject, tagid AS item FROM {OBS_WITH_NUMBER} o
+  WHERE nday BETWEEN DATE '2020-05-25' AND DATE '2020-06-10' AND ipid IS NOT NULL AND tagid IS NOT NULL
+), n AS (SELECT day, COUNT(DISTINCT subject) AS n FROM tx GROUP BY day),
+c AS (SELECT day, item, COUNT(*) AS c FROM tx GROUP BY day, item),
+p AS (SELECT a.day, a.item AS item_a, b.item AS item_b, COUNT(*) AS n_ab FROM tx a JOIN tx b ON a.day = b.day AND a.subject = b.subject AND a.item > b.item GROUP BY 1, 2, 3),
+r AS (
+  SELECT p.day, p.item_a, p.item_b, p.n_ab / n.n AS support, p.n_ab / ca.c AS conf_a_b, p.n_ab / cb.c AS conf_b_a
+  FROM p JOIN n USING (day) JOIN c ca ON ca.day = p.day AND ca.item = p.item_a JOIN c cb ON cb.day = p.day AND cb.item = p.item_b
+)
+SELECT item_a, item_b, COUNT(*) AS n_days, MIN(day) AS first_day, MAX(day) AS last_day, AVG(support) AS mean_support
+FROM r WHERE support > 0.01 AND conf_a_b > 0.5 AND conf_b_a > 0.5
+GROUP BY item_a, item_b HAVING COUNT(*) >= 3
+"""
+
+PROFILE_DATE_RANGE_SQL = """
+SELECT ipid, list_sort(list(DISTINCT {'tagid': tagid, 'tagweight': tagweight}), 'ASC', 'NULLS FIRST') AS entries
+FROM profile_tag_ip WHERE dt BETWEEN '2020-06-01' AND '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL
+GROUP BY ipid
+"""
+
+IP_PROFILES_SQL = """
+SELECT ipid, list_sort(list(DISTINCT {'tagid': tagid, 'tagweight': tagweight}), 'ASC', 'NULLS FIRST') AS entries,
+       CAST(COUNT(DISTINCT (tagid, tagweight)) AS INTEGER) AS n_entries
+FROM profile_tag_ip WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL
+GROUP BY ipid
+"""
+
+INDEX_UPSERT_STATE_SQL = """
+WITH ok AS (
+  SELECT * FROM index_documents
+  WHERE id IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT' AND rtrim(doc) LIKE '%}'
+)
+SELECT id, arg_max(doc, (emitted_at, doc)) AS doc, MAX(emitted_at) AS emitted_at, COUNT(*) AS versions FROM ok GROUP BY id
+"""

@@ -30,10 +30,15 @@ def norm(v, places: int = 9):
         return v
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
+        items = [norm(x) for x in v]
+        if v and all(isinstance(x, dict) or hasattr(x, "asDict") for x in v):
+            # Lists of structs compare as multisets here; their order is
+            # checked by the unit tests of the operators that build them.
+            return tuple(sorted(items, key=repr))
+        return tuple(items)
     return v
 
 

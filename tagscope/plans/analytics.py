@@ -53,15 +53,21 @@ def similar_ip_profiles_approx(spark: SparkSession, root: str, day: str = DEFAUL
     return similar_sets_minhash(_public_tag_sets(spark, root, day), min_tags, min_jaccard)
 
 
-def approx_distinct_ips_per_tag_daily(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
-    """Per normalised day and tag: a mergeable HLL sketch estimate of distinct
-    addresses (about 0.8% standard error at ``lg_k=14``, coupon-exact for
-    small counts) and the exact row count."""
+def approx_distinct_ips_per_tag_daily(spark: SparkSession, root: str, lg_nom_entries: int = 14) -> DataFrame:
+    """Per normalised day and tag: a mergeable Theta sketch estimate of the
+    distinct addresses and the exact row count.
+
+    A Theta sketch keeps exact hashes until it holds ``2**lg_nom_entries``
+    of them, so counts up to 16,384 are exact at the default; beyond that
+    the relative standard error is about 0.8%."""
     obs = observations(spark, root).withColumn("day", normalize_day("dt"))
     obs = obs.where(F.col("day").isNotNull() & F.col("ipid").isNotNull() & F.col("tagid").isNotNull())
     return obs.groupBy("day", "tagid").agg(
-        F.hll_sketch_agg("ipid", lg_k).alias("_s"), F.count(F.lit(1)).alias("n_rows")
-    ).select("day", "tagid", F.round(F.hll_sketch_estimate("_s")).cast("double").alias("n_ips_est"), "n_rows")
+        # Sketch updates skip empty strings, so each address is fed with a
+        # fixed one-character prefix: a one-to-one map that keeps '' counted.
+        F.theta_sketch_agg(F.concat(F.lit("#"), F.col("ipid")), lg_nom_entries).alias("_s"),
+        F.count(F.lit(1)).alias("n_rows"),
+    ).select("day", "tagid", F.theta_sketch_estimate("_s").cast("double").alias("n_ips_est"), "n_rows")
 
 
 def approx_item_counts(spark: SparkSession, root: str, min_share: float = 0.005) -> DataFrame:

@@ -243,27 +243,49 @@ def top_ips_by_score_daily(
     )
 
 
+QUANTILES = (0.5, 0.9, 0.99)
+# Candidate offsets around each target rank: the approximate percentile can
+# land on the upper side of a run of tied scores, so a few nearby ranks are
+# tried and the candidate whose exact rank is closest to the target is kept.
+_CANDIDATE_OFFSETS = (0.0, -0.004, -0.008, 0.004, 0.008)
+
+
 def approx_score_quantiles_daily(
     spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END, accuracy: int = 10000
 ) -> DataFrame:
-    """Approximate median, p90 and p99 of each day's scores (rank error about
-    1/``accuracy``), with the exact count, minimum and maximum."""
-    s = _backfill_rows(spark, root, start, end)
-    q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
-    return s.groupBy("tag_time").agg(
+    """Approximate median, p90 and p99 of each day's scores, with the exact
+    count, minimum and maximum.
+
+    One aggregate per day computes approximate percentiles (rank error about
+    1/``accuracy``) at a few ranks around each target; a second aggregate
+    over the day's scores counts exactly how many scores lie at or below
+    each candidate, and the candidate whose count is nearest the target
+    rank is reported.  Reported values are always scores of that day."""
+    s = _backfill_rows(spark, root, start, end).select("tag_time", "score")
+    ranks = [min(1.0, max(0.0, q + d)) for q in QUANTILES for d in _CANDIDATE_OFFSETS]
+    per_day = s.groupBy("tag_time").agg(
         F.count(F.lit(1)).alias("n_ips"),
-        q.alias("_q"),
+        F.percentile_approx("score", ranks, accuracy).alias("_c"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-    ).select(
-        "tag_time",
-        "n_ips",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"),
-        "min_score",
-        "max_score",
     )
+    cand = F.col("_c")
+    counts = (
+        s.join(per_day.select("tag_time", "_c"), "tag_time")
+        .groupBy("tag_time")
+        .agg(*[F.sum(F.when(F.col("score") <= cand[i], 1).otherwise(0)).alias(f"_k{i}") for i in range(len(ranks))])
+    )
+    j = per_day.join(counts, "tag_time")
+    n = F.col("n_ips")
+    out = [F.col("tag_time"), n]
+    width = len(_CANDIDATE_OFFSETS)
+    for qi, q in enumerate(QUANTILES):
+        idx = range(qi * width, (qi + 1) * width)
+        # Score each candidate by how far its exact rank is from q*n; the
+        # struct minimum picks the nearest, ties to the first offset.
+        scored = [F.struct(F.abs(F.col(f"_k{i}") - n * F.lit(q)).alias("d"), F.lit(k).alias("o"), cand[i].alias("v")) for k, i in enumerate(idx)]
+        out.append(F.least(*scored)["v"].alias(f"p{int(round(q * 100))}"))
+    return j.select(*out, "min_score", "max_score")
 
 
 def score_anomalies(

@@ -18,6 +18,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):

@@ -34,13 +34,20 @@ class RejectedItemError(RuntimeError):
 
 
 class FileBulkTransport:
-    """Writes each batch to ``<folder>/part-<partition>-<batch>.jsonl``.
+    """Writes each batch to ``<folder>/part-<label><partition>-<batch>.jsonl``.
 
     One line per action: ``{"index", "doc_type", "id", "doc"}``.  Rejects an
     item whose ``doc`` is not valid JSON, as an index would."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, label: str = ""):
         self.folder = folder
+        self.label = label
+
+    def labelled(self, label: str) -> "FileBulkTransport":
+        """The same folder with batch files named after ``label`` too, for
+        callers (such as one micro-batch of a stream) that deliver several
+        independent jobs into one folder."""
+        return FileBulkTransport(self.folder, label)
 
     def send(self, partition: int, batch_no: int, actions: list[dict]) -> list[dict]:
         statuses = []
@@ -53,7 +60,7 @@ class FileBulkTransport:
         if all(s["ok"] for s in statuses):
             path = _local_path(self.folder)
             os.makedirs(path, exist_ok=True)
-            name = os.path.join(path, f"part-{partition:05d}-{batch_no:06d}.jsonl")
+            name = os.path.join(path, f"part-{self.label}{partition:05d}-{batch_no:06d}.jsonl")
             tmp = name + ".tmp"
             with open(tmp, "w", encoding="utf-8") as f:
                 for a in actions:

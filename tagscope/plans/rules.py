@@ -84,6 +84,13 @@ def rule_metrics(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY, c
     return R.all_rule_metrics(tag_transactions(observations(spark, root), day), counting)
 
 
+def rule_metrics_rows(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY) -> DataFrame:
+    """Support and both confidences of every co-occurring tag pair of ``day``
+    under literal row counting, to set beside ``rule_metrics`` and see which
+    pairs repeated deliveries inflate."""
+    return rule_metrics(spark, root, day, counting="rows")
+
+
 def association_rules_by_day(
     spark: SparkSession,
     root: str,

@@ -2,10 +2,11 @@
 
 An entry is the unit that the scoring gate and the score count, so a tag
 stored with two weights is two entries.  Every collected array is sorted,
-which makes results independent of partitioning and arrival order.  All
-collections run after map-side partial aggregation (``collect_set`` merges
-per partition before the shuffle), so a hot address ships at most one copy
-of each distinct entry per input partition.
+which makes results independent of partitioning and arrival order.
+Collections run over rows already deduplicated by a hash aggregate that
+combines map-side and shuffles on the whole entry, so a hot address is
+spread over many tasks and reaches the collecting task as one row per
+distinct entry.
 """
 
 from __future__ import annotations
@@ -44,8 +45,10 @@ def profile_set(obs: DataFrame) -> DataFrame:
     first) and ``n_entries``."""
     return (
         usable_entries(obs)
+        .select("ipid", "tagid", "tagweight")
+        .distinct()
         .groupBy("ipid")
-        .agg(F.sort_array(F.collect_set(F.struct("tagid", "tagweight"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("tagid", "tagweight"))).alias("entries"))
         .withColumn("n_entries", F.size("entries"))
     )
 
@@ -111,7 +114,9 @@ def tag_sets(obs: DataFrame, key: str = "ipid") -> DataFrame:
     """One row per address: its distinct non-NULL tags, sorted, and their count."""
     return (
         obs.where(F.col(key).isNotNull() & F.col("tagid").isNotNull())
+        .select(key, "tagid")
+        .distinct()
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set("tagid")).alias("tags"))
+        .agg(F.sort_array(F.collect_list("tagid")).alias("tags"))
         .withColumn("n_tags", F.size("tags"))
     )

@@ -98,15 +98,17 @@ def score_observations(
     """Scores every public address with at least ``min_entries`` entries.
 
     ``group_keys`` adds leading grouping columns (for example the day), so
-    many days are scored in one pass.  The address filter runs before the
-    shuffle and the points lookup is a broadcast hash join.
-    """
+    many days are scored in one pass.  The address filter runs before any
+    shuffle and the points lookup is a broadcast hash join.  Entries are
+    first deduplicated by a code-generated hash aggregate (combined
+    map-side, shuffled on the whole entry so a hot address spreads over many
+    tasks); the second aggregate then sees one row per distinct entry."""
     rows = filter_public_ips(usable_entries(obs), "ipid", ip_policy)
-    rows = lookup_tag_points(rows.select(*group_keys, "ipid", "tagid", "tagweight"), points)
+    rows = lookup_tag_points(rows.select(*group_keys, "ipid", "tagid", "tagweight"), points).distinct()
     e = F.col("_e")
     return (
         rows.groupBy(*group_keys, "ipid")
-        .agg(F.collect_set(F.struct("tagid", "tagweight", "points")).alias("_e"))
+        .agg(F.collect_list(F.struct("tagid", "tagweight", "points")).alias("_e"))
         .where(F.size(e) >= F.lit(min_entries))
         .select(
             *group_keys,

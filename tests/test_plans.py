@@ -64,7 +64,8 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_single_shuffle_on_address_for_scores(spark):
+def test_entries_are_deduplicated_before_collecting(spark):
     plan = executed(scoring.ip_scores(spark, data_dir("sf0.001")))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_collect_set" in plan
+    # Map-side dedupe, a shuffle on the whole entry, then one on the address.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(ipid#" in plan and "partial_collect_list" in plan

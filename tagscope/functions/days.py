@@ -27,18 +27,20 @@ def _col(c: Column | str) -> Column:
 def normalize_day(dt: Column | str) -> Column:
     """The calendar date a ``dt`` text stands for, or NULL.
 
-    Invalid calendar dates such as ``2020-13-01`` or ``0000-00-00`` give NULL.
+    The anchored pattern decides which texts qualify; Spark's own string to
+    date cast (a hand-written parser, cheaper than a formatter) then reads
+    the date part and yields NULL for invalid calendar dates such as
+    ``2020-13-01`` or ``0000-00-00``.
     """
-    date_part = F.regexp_extract(_col(dt), DAY_TEXT, 1)
-    return F.try_to_date(date_part, "yyyy-M-d")
+    dt = _col(dt)
+    return F.when(dt.rlike(DAY_TEXT), dt.try_cast("date"))
 
 
 def is_exact_day_text(dt: Column | str) -> Column:
     """True when ``dt`` is written exactly ``yyyy-MM-dd`` and is a valid date."""
     dt = _col(dt)
     return F.coalesce(
-        dt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-        & F.try_to_date(dt, "yyyy-MM-dd").isNotNull(),
+        dt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & dt.try_cast("date").isNotNull(),
         F.lit(False),
     )
 

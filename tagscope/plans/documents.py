@@ -15,6 +15,7 @@ from tagscope.functions.documents import REQUIRED_FIELDS, is_json_object, score_
 from tagscope.plans.scoring import DEFAULT_SCORING_DAY, ip_scores
 from tagscope.session import run_folder
 from tagscope.sinks.index import DEFAULT_BATCH_SIZE, FileBulkTransport, deliver, index_actions, read_delivered
+from tagscope.sinks.json_lines import write_json_lines
 from tagscope.sinks.tables import replace_table
 from tagscope.sources.tables import index_documents
 
@@ -34,7 +35,7 @@ def ip_score_documents(spark: SparkSession, root: str, day: str = DEFAULT_SCORIN
     one per line as text files, replacing the folder's contents."""
     docs = score_documents(ip_scores(spark, root, day))
     if output:
-        docs.select("doc").write.mode("overwrite").text(output)
+        write_json_lines(docs, output)
     return docs
 
 

@@ -181,3 +181,33 @@ def tag_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY,
     n = tx.select(F.count_distinct("subject")).scalar()
     emb = cooccurrence_embeddings(pairs, counts, n, rank=rank)
     return emb.join(counts, "item").select(F.col("item").alias("tagid"), F.col("n").alias("n_ips"), "embedding")
+
+
+def daily_tag_sketches(obs: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """``day, tagid, sketch, n_rows``: one mergeable Theta sketch of the
+    distinct addresses per normalised day and tag.  Stored once, the
+    sketches answer distinct counts over any range of days by union, with no
+    rescan of the observations."""
+    rows = obs.withColumn("day", normalize_day("dt")).where(
+        F.col("day").isNotNull() & F.col("ipid").isNotNull() & F.col("tagid").isNotNull()
+    )
+    return rows.groupBy("day", "tagid").agg(
+        F.theta_sketch_agg(F.concat(F.lit("#"), F.col("ipid")), lg_nom_entries).alias("sketch"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def tag_reach_range(
+    spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END, lg_nom_entries: int = 14
+) -> DataFrame:
+    """Per tag: distinct addresses over ``[start, end]`` from the union of the
+    daily sketches, with the days it was seen on and its row count.  Exact up
+    to 2**lg_nom_entries addresses per tag, about 0.8% error beyond."""
+    daily = daily_tag_sketches(observations(spark, root), lg_nom_entries).where(
+        F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    )
+    return daily.groupBy("tagid").agg(
+        F.theta_union_agg("sketch", lg_nom_entries).alias("_u"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("n_rows").alias("n_rows"),
+    ).select("tagid", "n_days", F.theta_sketch_estimate("_u").cast("double").alias("n_ips_est"), "n_rows")

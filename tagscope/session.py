@@ -63,25 +63,40 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes ``tagscope`` importable in Python workers.
 
-    Jobs whose tasks run Python code (bulk delivery, pandas-backed steps)
-    need the package on every executor.  When it is not installed there,
-    this zips the package once per application into the shared folder and
-    adds it with ``addPyFile``."""
+    Jobs whose tasks run Python code (bulk delivery, the pandas-backed state
+    of first sightings) need the package on every executor.  A one-task
+    probe checks whether it is already installed there; if not, the package
+    is zipped once per application into the shared folder and added with
+    ``addPyFile``.  A shared folder on a non-local file system cannot be
+    written from Python, so there the package must be installed on the
+    executors (or passed with ``--py-files``)."""
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    def probe(_):
+        # Nested, so it is pickled by value and unpickles on a worker that
+        # lacks the package.
+        import importlib.util
+
+        return importlib.util.find_spec("tagscope") is not None
+
+    if sc.parallelize([0], 1).map(probe).first():
+        _SHIPPED.add(app)
+        return
     target = run_folder(spark, "package")
+    if "://" in target and not target.startswith("file:"):
+        raise RuntimeError("install tagscope on the executors or pass it with --py-files; " f"{target} is not a local path")
     local = target[len("file:") :] if target.startswith("file:") else target
     os.makedirs(local, exist_ok=True)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(local, "tagscope.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)

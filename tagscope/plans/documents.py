@@ -63,11 +63,22 @@ def unsendable_documents(docs: DataFrame) -> DataFrame:
     return docs.where(~is_json_object("doc"))
 
 
-def _deliver_and_read(spark: SparkSession, actions: DataFrame, transport, batch_size: int, job: str) -> DataFrame:
+def _deliver_and_read(
+    spark: SparkSession, actions: DataFrame, transport, batch_size: int, job: str, rejected: DataFrame | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Delivers ``actions``; rows in ``rejected`` go to ``quarantine`` first.
+
+    Without a transport, delivery goes to a file transport in a new run
+    folder under the shared folder, the rejected rows to ``quarantine``
+    beside it, and the delivered actions are read back."""
+    folder = run_folder(spark, job) if transport is None else None
+    if rejected is not None:
+        target = quarantine or (f"{folder}/quarantine" if folder else None)
+        if target:
+            replace_table(rejected, target)
     if transport is None:
-        folder = run_folder(spark, job)
-        deliver(actions, FileBulkTransport(folder), batch_size)
-        return read_delivered(spark, folder)
+        deliver(actions, FileBulkTransport(f"{folder}/actions"), batch_size)
+        return read_delivered(spark, f"{folder}/actions")
     deliver(actions, transport, batch_size)
     return actions
 
@@ -85,10 +96,8 @@ def index_bulk_load(
     whose text is not a JSON object are set aside (written to
     ``quarantine`` with their id when given) and not sent."""
     docs = index_documents(spark, root)
-    if quarantine:
-        replace_table(unsendable_documents(docs), quarantine)
     actions = index_actions(sendable_documents(docs), index, doc_type, "id")
-    return _deliver_and_read(spark, actions, transport, batch_size, "index_bulk_load")
+    return _deliver_and_read(spark, actions, transport, batch_size, "index_bulk_load", unsendable_documents(docs), quarantine)
 
 
 def index_append_load(
@@ -102,10 +111,8 @@ def index_append_load(
     """Adds each queued document under a generated ID with type ``repo``.
     Not idempotent: a rerun adds the documents again."""
     docs = index_documents(spark, root)
-    if quarantine:
-        replace_table(unsendable_documents(docs), quarantine)
     actions = index_actions(sendable_documents(docs), index, "repo", None)
-    return _deliver_and_read(spark, actions, transport, batch_size, "index_append_load")
+    return _deliver_and_read(spark, actions, transport, batch_size, "index_append_load", unsendable_documents(docs), quarantine)
 
 
 def upsert_state(docs: DataFrame) -> DataFrame:

@@ -61,8 +61,10 @@ def encode_entries(spark: SparkSession, root: str, day: str = DEFAULT_SCORING_DA
 
 
 def decode_entries(spark: SparkSession, root: str, day: str = DEFAULT_SCORING_DAY) -> DataFrame:
-    """Entry texts of ``day`` split back into tag and weight."""
-    enc = encode_entries(spark, root, day).select(F.col("ipid").alias("ip"), "entry")
+    """Entry texts of ``day`` split back into tag and weight, one row per
+    address and text (two entries can share a text, such as tag ``a:1`` with
+    no weight and tag ``a`` with weight ``1``)."""
+    enc = encode_entries(spark, root, day).select(F.col("ipid").alias("ip"), "entry").distinct()
     return P.decode_entries(enc).select("ip", "entry", "tag", "tagweight")
 
 

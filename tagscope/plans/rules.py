@@ -101,12 +101,49 @@ def association_rules_by_day(
     output: str | None = None,
 ) -> DataFrame:
     """Strong tag pairs of every day in ``[start, end]``, counted within each
-    day, in one pass.  With ``output``, writes one partition per day."""
-    tx = tag_transactions_by_day(observations(spark, root), start, end)
-    rules = R.mine_rules(tx, min_support, min_confidence, "distinct", keys=("day",))
+    day, in one pass.  With ``output``, writes one partition per day and
+    resumes after a stop (see ``backfill_rules_by_day``)."""
     if output:
+        backfill_rules_by_day(spark, root, output, start, end, min_support=min_support, min_confidence=min_confidence)
+    tx = tag_transactions_by_day(observations(spark, root), start, end)
+    return R.mine_rules(tx, min_support, min_confidence, "distinct", keys=("day",))
+
+
+def backfill_rules_by_day(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    start: str,
+    end: str,
+    *,
+    min_support: float = 0.01,
+    min_confidence: float = 0.5,
+    days_per_job: int = 7,
+) -> list[str]:
+    """Writes the strong rules of every day in ``[start, end]`` to ``output``,
+    one partition per day, and returns the days written by this call.
+
+    Days already recorded in ``<output>/_progress`` are kept; the rest are
+    mined up to ``days_per_job`` at a time in one pass each, their partitions
+    replaced (dynamic overwrite) and then recorded as done.  A day without
+    strong pairs is recorded with no partition."""
+    from tagscope.functions.days import day_range
+    from tagscope.sinks.progress import completed_keys, mark_completed
+
+    progress = f"{output.rstrip('/')}/_progress"
+    done = completed_keys(spark, progress)
+    pending = [d for d in day_range(start, end) if d not in done]
+    obs = observations(spark, root)
+    written: list[str] = []
+    for i in range(0, len(pending), max(1, days_per_job)):
+        chunk = pending[i : i + days_per_job]
+        tx = tag_transactions_by_day(obs, chunk[0], chunk[-1])
+        tx = tx.where(F.col("day").isin([F.lit(d).cast("date") for d in chunk]))
+        rules = R.mine_rules(tx, min_support, min_confidence, "distinct", keys=("day",))
         write_partitions(rules, output, ["day"])
-    return rules
+        mark_completed(spark, progress, chunk)
+        written.extend(chunk)
+    return written
 
 
 def item_counts(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY, counting: str = "distinct") -> DataFrame:

@@ -102,3 +102,27 @@ def test_backfill_resumes_and_replaces_partial_days(spark, scratch):
     expected = ip_scores(spark, root, "2020-06-05").count()
     assert table.where("tag_time = '2020-06-05'").count() == expected
     assert table.where("tag_time <= '2020-06-03'").count() == full
+
+
+def test_rules_by_day_resume(spark, scratch):
+    from tagscope.plans.rules import association_rules_by_day, backfill_rules_by_day
+
+    root = data_dir("sf0.01")
+    out = os.path.join(scratch, "rules")
+    assert backfill_rules_by_day(spark, root, out, "2020-06-01", "2020-06-03", days_per_job=2) == ["2020-06-01", "2020-06-02", "2020-06-03"]
+    assert backfill_rules_by_day(spark, root, out, "2020-06-01", "2020-06-04") == ["2020-06-04"]
+    table = spark.read.parquet(out)
+    want = association_rules_by_day(spark, root, "2020-06-01", "2020-06-04")
+    cols = ["item_a", "item_b", "n_ab"]
+    assert sorted((str(r.day), *[r[c] for c in cols]) for r in table.collect()) == sorted((str(r.day), *[r[c] for c in cols]) for r in want.collect())
+
+
+def test_index_loads_quarantine_unsendable_rows(spark, scratch):
+    from tagscope.plans.documents import index_bulk_load
+
+    root = data_dir("sf0.01")
+    q = os.path.join(scratch, "quarantine")
+    sent = index_bulk_load(spark, root, quarantine=q)
+    bad = spark.read.parquet(q)
+    assert sent.count() + bad.count() == spark.read.parquet(os.path.join(root, "index_documents.parquet")).count()
+    assert bad.count() > 0 and "id" in bad.columns

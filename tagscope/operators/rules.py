@@ -12,8 +12,9 @@ rows and ``n_ab`` sums the products of per-subject multiplicities.
 
 Every operator accepts ``keys``: extra leading grouping columns (such as
 the day) so one pass mines every day at once.  The plan pre-aggregates to
-``(keys, subject, item, n)`` before any shuffle, pairs baskets with the
-block-split generator of ``tagscope.operators.pairs``, sums pair counts with
+``(keys, subject, item, n)`` before any shuffle, pairs each subject's items
+with the block-split generator of ``tagscope.operators.pairs`` (straight
+from those rows, with no basket arrays), sums pair counts with
 map-side combining, and divides by ``N`` from a scalar subquery (or a per-key
 aggregate) rather than a driver-side value.  In distinct mode the strong-rule
 job first drops items with ``n/N <= min_support``, which cannot be part of a
@@ -111,6 +112,22 @@ def basket_pairs(basket_df: DataFrame, keys: tuple[str, ...] = (), block_size: i
     return pairs.select(*keys, "subject", "item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("n"))
 
 
+def subject_item_pairs(sic: DataFrame, keys: tuple[str, ...] = (), block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``keys..., subject, item_a, item_b, n`` straight from pre-aggregated
+    ``(subject, item, n)`` rows, without building basket arrays.
+
+    Each subject's item count comes from a map-side-combined aggregate; its
+    items are spread over ``ceil(k / block_size)`` blocks by item hash and
+    paired cell by cell, so neither a heavy subject's items nor its pairs are
+    ever gathered in one row or one task."""
+    group = [*keys, "subject"]
+    sizes = sic.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
+    rows = sic.join(sizes.where(F.col("_k") > 1), group).withColumn("_nb", blocks_needed(F.col("_k"), block_size))
+    rows = rows.withColumn("_blk", F.pmod(F.xxhash64("item"), F.col("_nb").cast("bigint")).cast("int"))
+    pairs = block_pairs(rows, group, "item", ["n"], "_nb", "_blk")
+    return pairs.select(*group, "item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("n"))
+
+
 def pair_counts(pairs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``keys..., item_a, item_b, n_ab``: summed pair counts over subjects."""
     return pairs.groupBy(*keys, "item_a", "item_b").agg(F.sum("n").alias("n_ab"))
@@ -210,7 +227,7 @@ def all_rule_metrics(
         sic_used = sic.join(counts.select(*keys, "item"), [*keys, "item"], "left_semi")
     else:
         sic_used = sic
-    pairs = pair_counts(basket_pairs(baskets_from_subject_items(sic_used, keys), keys, block_size), keys)
+    pairs = pair_counts(subject_item_pairs(sic_used, keys, block_size), keys)
     joined = join_pair_counts(pairs, counts, keys)
     return rule_metrics(with_subject_total(joined, sic, keys), "_N", keys)
 

@@ -177,7 +177,7 @@ def tag_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY,
     addresses, with the tag's address count."""
     tx = tag_transactions(observations(spark, root), day)
     counts = R.item_counts(tx)
-    pairs = R.pair_counts(R.basket_pairs(R.baskets(tx)))
+    pairs = R.pair_counts(R.subject_item_pairs(R.subject_item_counts(tx)))
     n = tx.select(F.count_distinct("subject")).scalar()
     emb = cooccurrence_embeddings(pairs, counts, n, rank=rank)
     return emb.join(counts, "item").select(F.col("item").alias("tagid"), F.col("n").alias("n_ips"), "embedding")

@@ -159,7 +159,7 @@ def subject_count(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY)
 def pair_counts(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY, counting: str = "distinct") -> DataFrame:
     """Co-occurrence counts of every tag pair on ``day``."""
     tx = tag_transactions(observations(spark, root), day)
-    return R.pair_counts(R.basket_pairs(R.baskets(tx, counting)))
+    return R.pair_counts(R.subject_item_pairs(R.subject_item_counts(tx, counting)))
 
 
 def candidate_pairs(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY) -> DataFrame:
@@ -170,7 +170,7 @@ def candidate_pairs(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY
 def joined_pair_counts(spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY, counting: str = "distinct") -> DataFrame:
     """Co-occurring tag pairs of ``day`` with both tags' counts."""
     tx = tag_transactions(observations(spark, root), day)
-    pairs = R.pair_counts(R.basket_pairs(R.baskets(tx, counting)))
+    pairs = R.pair_counts(R.subject_item_pairs(R.subject_item_counts(tx, counting)))
     return R.join_pair_counts(pairs, R.item_counts(tx, counting))
 
 

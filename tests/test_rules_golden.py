@@ -95,3 +95,14 @@ def test_candidate_pairs_block_split(spark):
 def test_rows_mode_cannot_prune(spark, example):
     with pytest.raises(ValueError):
         R.all_rule_metrics(example, "rows", prune_below_support=0.01)
+
+
+def test_pairs_from_rows_equal_pairs_from_baskets(spark):
+    heavy = [("heavy", f"i{k:04d}") for k in range(500)] * 2
+    light = [(f"s{s}", f"i{(s * 7 + j) % 50:04d}") for s in range(60) for j in range(4)]
+    tx = spark.createDataFrame(heavy + light, "subject STRING, item STRING")
+    for counting in ("distinct", "rows"):
+        sic = R.subject_item_counts(tx, counting)
+        a = sorted(tuple(r) for r in R.subject_item_pairs(sic, block_size=32).collect())
+        b = sorted(tuple(r) for r in R.basket_pairs(R.baskets(tx, counting), block_size=32).collect())
+        assert a == b and len(a) > 124750

@@ -335,3 +335,55 @@ WITH ok AS (
 )
 SELECT id, arg_max(doc, (emitted_at, doc)) AS doc, MAX(emitted_at) AS emitted_at, COUNT(*) AS versions FROM ok GROUP BY id
 """
+
+IP_PROFILE_LISTS_SQL = """
+SELECT ipid AS ip, list(tagid ORDER BY tagid, tagweight NULLS FIRST) AS tagid,
+       list(tagweight ORDER BY tagid, tagweight NULLS FIRST) AS tagweight
+FROM profile_tag_ip WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL
+GROUP BY ipid
+"""
+
+EXPLODE_PROFILES_SQL = """
+SELECT DISTINCT tagid AS tag, tagweight, ipid AS ip FROM profile_tag_ip
+WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL
+"""
+
+DECODE_ENTRIES_SQL = """
+SELECT ip, entry, trim(string_split(entry, ':')[1]) AS tag, string_split(entry, ':')[2] AS tagweight
+FROM (SELECT DISTINCT ipid AS ip, CASE WHEN tagweight IS NULL THEN tagid ELSE tagid || ':' || tagweight END AS entry
+      FROM profile_tag_ip WHERE dt = '2020-06-07' AND ipid IS NOT NULL AND tagid IS NOT NULL) e
+"""
+
+PREVIEW_PROFILES_SQL = f"""
+SELECT * FROM ({IP_PROFILES_SQL}) p ORDER BY ipid LIMIT 20
+"""
+
+TAG_POINTS_VALIDATION_SQL = """
+SELECT tagid, points,
+       CASE WHEN tagid IS NULL THEN 'null_tag' WHEN points IS NULL THEN 'null_points'
+            WHEN tagid <> trim(tagid) THEN 'padded'
+            WHEN COUNT(*) OVER (PARTITION BY tagid) > 1 THEN 'repeated' END AS problem
+FROM tag_points
+QUALIFY problem IS NOT NULL
+"""
+
+APPROX_ITEM_COUNTS_SQL = """
+WITH r AS (SELECT item FROM subject_items WHERE item IS NOT NULL),
+m AS (SELECT COUNT(*) AS m FROM r)
+SELECT item, CAST(COUNT(*) AS DOUBLE) AS n_est, COUNT(*) / any_value(m.m) AS share_est
+FROM r, m GROUP BY item HAVING COUNT(*) > 0.005 * any_value(m.m)
+"""
+
+# The sketch-based jobs below equal these exact counts while every count is
+# under the sketch's exact limit (16,384 distinct addresses).
+APPROX_DISTINCT_IPS_PER_TAG_DAILY_SQL = f"""
+SELECT nday AS day, tagid, CAST(COUNT(DISTINCT ipid) AS DOUBLE) AS n_ips_est, COUNT(*) AS n_rows
+FROM {OBS_WITH_NUMBER} o WHERE nday IS NOT NULL AND ipid IS NOT NULL AND tagid IS NOT NULL GROUP BY nday, tagid
+"""
+
+TAG_REACH_RANGE_SQL = f"""
+SELECT tagid, COUNT(DISTINCT nday) AS n_days, CAST(COUNT(DISTINCT ipid) AS DOUBLE) AS n_ips_est, COUNT(*) AS n_rows
+FROM {OBS_WITH_NUMBER} o
+WHERE nday BETWEEN DATE '2020-05-25' AND DATE '2020-06-10' AND ipid IS NOT NULL AND tagid IS NOT NULL
+GROUP BY tagid
+"""

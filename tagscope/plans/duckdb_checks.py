@@ -387,3 +387,38 @@ FROM {OBS_WITH_NUMBER} o
 WHERE nday BETWEEN DATE '2020-05-25' AND DATE '2020-06-10' AND ipid IS NOT NULL AND tagid IS NOT NULL
 GROUP BY tagid
 """
+
+# Final results of the streaming jobs.  A row of day d counts only when it
+# arrived before d 00:00 UTC + 2 days.
+_COUNTED = f"(SELECT * FROM {OBS_WITH_NUMBER} o WHERE nday IS NOT NULL AND epoch_us(ingest_ts) < epoch_us(CAST(nday AS TIMESTAMP) + INTERVAL 2 DAY))"
+
+STREAM_TAG_DAY_COUNTS_SQL = f"""
+SELECT nday AS day, tagid, COUNT(*) AS n_rows, COUNT(DISTINCT ipid) AS n_ips FROM {_COUNTED} c
+WHERE tagid IS NOT NULL GROUP BY nday, tagid
+"""
+
+STREAM_PAIR_COUNTS_SQL = f"""
+WITH tx AS (SELECT DISTINCT nday, ipid, tagid FROM {_COUNTED} c WHERE ipid IS NOT NULL AND tagid IS NOT NULL)
+SELECT a.nday AS day, a.tagid AS item_a, b.tagid AS item_b, COUNT(*) AS n_ab
+FROM tx a JOIN tx b ON a.nday = b.nday AND a.ipid = b.ipid AND a.tagid > b.tagid GROUP BY 1, 2, 3
+"""
+
+STREAM_IP_SCORES_SQL = DAILY_IP_SCORES_BACKFILL_SQL.replace(
+    "AND dt BETWEEN '2020-05-25' AND '2020-06-10' AND tagid IS NOT NULL",
+    "AND tagid IS NOT NULL AND epoch_us(ingest_ts) < epoch_us(CAST(TRY_CAST(dt AS DATE) AS TIMESTAMP) + INTERVAL 2 DAY)",
+)
+
+STREAM_FIRST_SEEN_IPS_SQL = """
+WITH o AS (SELECT * FROM profile_tag_ip WHERE ipid IS NOT NULL),
+f AS (SELECT ipid, MIN(ingest_ts) AS first_seen FROM o GROUP BY ipid)
+SELECT f.ipid, f.first_seen, MIN(o.tagid) AS first_tag
+FROM f JOIN o ON o.ipid = f.ipid AND o.ingest_ts = f.first_seen GROUP BY f.ipid, f.first_seen
+"""
+
+STREAM_HEAVY_IP_ALERTS_SQL = """
+WITH o AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ingest_ts::TIMESTAMP) AS h FROM profile_tag_ip),
+t AS (SELECT h, COUNT(*) AS hour_rows FROM o GROUP BY h),
+p AS (SELECT h, ipid, COUNT(*) AS n_rows FROM o WHERE ipid IS NOT NULL GROUP BY h, ipid)
+SELECT p.h AS window_start, ipid, n_rows, hour_rows FROM p JOIN t USING (h)
+WHERE hour_rows >= 100 AND n_rows > 0.05 * hour_rows
+"""

@@ -91,6 +91,18 @@ def rule_metrics_rows(spark: SparkSession, root: str, day: str = DEFAULT_RULES_D
     return rule_metrics(spark, root, day, counting="rows")
 
 
+def association_rules_lift(
+    spark: SparkSession, root: str, day: str = DEFAULT_RULES_DAY, min_support: float = 0.01, min_confidence: float = 0.5
+) -> DataFrame:
+    """Strong tag pairs of ``day`` with their lift, ``n_ab * N / (n_a * n_b)``:
+    above 1 the two tags co-occur more often than independent tags would."""
+    tx = tag_transactions(observations(spark, root), day)
+    rules = R.mine_rules(tx, min_support, min_confidence)
+    n_total = F.col("n_ab") / F.col("support")
+    lift = F.col("n_ab") * n_total / (F.col("n_a") * F.col("n_b"))
+    return rules.select(*R.RULE_COLUMNS, lift.alias("lift"))
+
+
 def association_rules_by_day(
     spark: SparkSession,
     root: str,
@@ -208,6 +220,11 @@ ASSOCIATION_RULES_SQL = (
     "SELECT * FROM (" + RULE_METRICS_SQL + ") r WHERE support > 0.01 AND conf_a_b > 0.5 AND conf_b_a > 0.5"
 )
 
+# DuckDB SQL stating association_rules_lift for the default day.
+ASSOCIATION_RULES_LIFT_SQL = (
+    "SELECT *, n_ab * (n_ab / support) / (n_a * n_b) AS lift FROM (" + ASSOCIATION_RULES_SQL + ") s"
+)
+
 # DuckDB SQL stating association_rules_items_rows: literal row counting.
 ASSOCIATION_RULES_ITEMS_ROWS_SQL = r"""
 WITH tx AS (SELECT subject, item FROM subject_items WHERE subject IS NOT NULL AND item IS NOT NULL),

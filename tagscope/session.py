@@ -44,7 +44,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def build_session(app_name: str = "tagscope", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: adaptive query
-    execution with partition coalescing and skew-join splitting, UTC."""
+    execution with partition coalescing and skew-join splitting, UTC, and
+    the RocksDB state store for the stateful streams (address and document
+    state grows with the data)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -53,6 +55,10 @@ def build_session(app_name: str = "tagscope", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

@@ -422,3 +422,7 @@ p AS (SELECT h, ipid, COUNT(*) AS n_rows FROM o WHERE ipid IS NOT NULL GROUP BY
 SELECT p.h AS window_start, ipid, n_rows, hour_rows FROM p JOIN t USING (h)
 WHERE hour_rows >= 100 AND n_rows > 0.05 * hour_rows
 """
+
+SCAN_OBSERVATIONS_SQL = """
+SELECT ipid, tagid, CAST(tagweight AS VARCHAR) AS tagweight, CAST(dt AS VARCHAR) AS dt, ingest_ts FROM profile_tag_ip
+"""

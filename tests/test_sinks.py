@@ -126,3 +126,13 @@ def test_index_loads_quarantine_unsendable_rows(spark, scratch):
     bad = spark.read.parquet(q)
     assert sent.count() + bad.count() == spark.read.parquet(os.path.join(root, "index_documents.parquet")).count()
     assert bad.count() > 0 and "id" in bad.columns
+
+
+def test_score_index_load_delivers_every_document(spark):
+    from tagscope.plans.documents import ip_score_index_load
+
+    root = data_dir("sf0.01")
+    docs = sorted((r.id, r.doc) for r in ip_score_documents(spark, root).collect())
+    sent = ip_score_index_load(spark, root).collect()
+    assert sorted((r.id, r.doc) for r in sent) == docs
+    assert all(r["index"] == "ip_tag" and r.doc_type == "_doc" for r in sent)

@@ -1,9 +1,6 @@
 """Physical plans: pruning, pushdown, no Python in the hot path, no
 cartesian products, map-side limits."""
 
-import os
-import shutil
-
 from pyspark.sql import functions as F
 
 from tagscope.plans import rules, scoring
@@ -24,7 +21,7 @@ def planned(df):
 def test_day_partitioned_table_is_pruned(spark, scratch):
     root = data_dir("sf0.001")
     observations(spark, root).write.partitionBy("dt").parquet(table_path(scratch, "profile_tag_ip"))
-    shutil.copytree(table_path(root, "tag_points"), table_path(scratch, "tag_points")) if os.path.isdir(table_path(root, "tag_points")) else shutil.copy(table_path(root, "tag_points"), table_path(scratch, "tag_points"))
+    spark.read.parquet(table_path(root, "tag_points")).write.parquet(table_path(scratch, "tag_points"))
     df = scoring.ip_scores(spark, scratch)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "2020-06-07" in plan

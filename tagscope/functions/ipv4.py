@@ -26,9 +26,10 @@ PRIVATE_RANGES = (
 # The same three ranges as prefixes of a valid address text.
 PRIVATE_PREFIX = r"^(0?10\.|172\.0?(1[6-9]|2[0-9]|3[01])\.|192\.168\.)"
 
-# The original job's address test excluded only numbers strictly between
-# 167772160 and 184549375, the interior of 10/8 (its arithmetic overflowed
-# for the other two ranges).  As text: first octet 10, except the two bounds.
+# The legacy address test excludes only numbers strictly between
+# 167772160 and 184549375, the interior of 10/8; it is kept so that scores
+# stay comparable with earlier runs.  As text: first octet 10, except the
+# two bounds.
 LEGACY_EXCLUDED_OPEN_RANGE = (167772160, 184549375)
 _TEN = r"^0?10\."
 _TEN_BOUNDS = r"^0?10\.(0{1,3}\.0{1,3}\.0{1,3}|255\.255\.255)$"
@@ -71,7 +72,7 @@ def is_public(ip: Column | str, policy: str = "rfc1918") -> Column:
 
     ``policy="rfc1918"`` keeps valid addresses outside the three private
     ranges (bounds inclusive).  ``policy="legacy"`` keeps valid addresses
-    not strictly inside 10/8, reproducing the original job's literal test.
+    not strictly inside 10/8 (the legacy test).
     Malformed and NULL addresses are never public.
     """
     ip = _col(ip)

@@ -39,7 +39,8 @@ def public_ips(spark: SparkSession, root: str, ip_policy: str = "rfc1918") -> Da
 
 
 def public_ips_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Observations kept by the original job's address test."""
+    """Observations kept by the legacy address test (only the interior of
+    10/8 is excluded)."""
     return public_ips(spark, root, "legacy")
 
 

@@ -18,7 +18,7 @@ from tagscope.sinks.tables import write_partitions
 from tagscope.sources.slices import slice_normalized_day
 from tagscope.sources.tables import observations, subject_items
 
-# The day the original rule-mining job was fixed to; every job takes its own.
+# Default day of the rule-mining jobs; every job takes its own ``day``.
 DEFAULT_RULES_DAY = "2020-06-01"
 DEFAULT_RANGE_START = "2020-05-25"
 DEFAULT_RANGE_END = "2020-06-10"

@@ -20,7 +20,7 @@ from tagscope.sinks.tables import write_partitions
 from tagscope.sources.slices import slice_day
 from tagscope.sources.tables import observations, points
 
-# The day the original scoring job was fixed to; every job takes its own.
+# Default day of the scoring jobs; every job takes its own ``day``.
 DEFAULT_SCORING_DAY = "2020-06-07"
 # The span of the daily backfill reports; ``None`` for either end is unbounded.
 DEFAULT_RANGE_START = "2020-05-25"
@@ -52,7 +52,7 @@ def ip_scores(
 
 
 def ip_scores_legacy(spark: SparkSession, root: str, day: str = DEFAULT_SCORING_DAY) -> DataFrame:
-    """``ip_scores`` under the original job's address test, which excludes
+    """``ip_scores`` under the legacy address test, which excludes
     only the interior of 10/8."""
     return ip_scores(spark, root, day, ip_policy="legacy")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The original job's built-in points table: for each tag family, the points of
+# The built-in default points table: for each tag family, the points of
 # levels _001, _002, ... in order.  Tags outside this table score 0.
 DEFAULT_POINTS_BY_FAMILY = {
     "A11U001": (5, 5),

@@ -211,3 +211,15 @@ def tag_reach_range(
         F.count(F.lit(1)).alias("n_days"),
         F.sum("n_rows").alias("n_rows"),
     ).select("tagid", "n_days", F.theta_sketch_estimate("_u").cast("double").alias("n_ips_est"), "n_rows")
+
+
+def tag_reach_weekly(spark: SparkSession, root: str, lg_nom_entries: int = 14) -> DataFrame:
+    """Per ISO week (starting Monday) and tag: distinct addresses from the
+    union of that week's daily sketches, with the days seen and the rows."""
+    daily = daily_tag_sketches(observations(spark, root), lg_nom_entries)
+    week_start = F.date_sub(F.col("day"), F.pmod(F.dayofweek("day") + 5, F.lit(7)))
+    return daily.groupBy(week_start.alias("week_start"), "tagid").agg(
+        F.theta_union_agg("sketch", lg_nom_entries).alias("_u"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("n_rows").alias("n_rows"),
+    ).select("week_start", "tagid", "n_days", F.theta_sketch_estimate("_u").cast("double").alias("n_ips_est"), "n_rows")

@@ -426,3 +426,10 @@ WHERE hour_rows >= 100 AND n_rows > 0.05 * hour_rows
 SCAN_OBSERVATIONS_SQL = """
 SELECT ipid, tagid, CAST(tagweight AS VARCHAR) AS tagweight, CAST(dt AS VARCHAR) AS dt, ingest_ts FROM profile_tag_ip
 """
+
+TAG_REACH_WEEKLY_SQL = f"""
+SELECT CAST(date_trunc('week', nday) AS DATE) AS week_start, tagid, COUNT(DISTINCT nday) AS n_days,
+       CAST(COUNT(DISTINCT ipid) AS DOUBLE) AS n_ips_est, COUNT(*) AS n_rows
+FROM {OBS_WITH_NUMBER} o WHERE nday IS NOT NULL AND ipid IS NOT NULL AND tagid IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -7,7 +7,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 

@@ -6,7 +6,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tagscope.functions.days import normalize_day
 from tagscope.functions.ipv4 import ipv4_to_long, is_public

@@ -1,8 +1,6 @@
 """Physical plans: pruning, pushdown, no Python in the hot path, no
 cartesian products, map-side limits."""
 
-from pyspark.sql import functions as F
-
 from tagscope.plans import rules, scoring
 from tagscope.sources.tables import observations, table_path
 

@@ -118,3 +118,16 @@ def materialize(df):
     checkpoint, not a recomputation."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str, partition_by: tuple[str, ...] = ()):
+    """Writes ``df`` as a Parquet table in a new folder under the shared
+    folder and returns a DataFrame reading it.
+
+    Unlike a checkpoint, the table has a known size, so Spark broadcasts it
+    in later joins exactly when it is below the broadcast threshold, and it
+    carries no partitioning, so adaptive execution can split skewed joins on
+    either side."""
+    path = run_folder(df.sparkSession, job)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,11 @@ and carriage return."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +29,14 @@ def word_array(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """The number of words, without building them."""
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts (columns 0 and 1) in slices of about ``size`` text bytes
+    at most, which bounds what a task holds at once; a longer text comes
+    alone or with few others.  NULL texts become empty ones."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+        for lo, hi in zip([0, *cuts], [*cuts, b.num_rows]):
+            yield b.column(0)[lo:hi], [t or "" for t in b.column(1)[lo:hi].to_pylist()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
+from tagscope.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, mixing, quality_classifier, quality_rules, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +39,28 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge_documents(_table(spark, root, "documents")).drop("removed_lines")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def licensed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice or text in any document."""
+    return license_scan.scan_licenses(_table(spark, root, "documents"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The language model's score of every document."""
+    return language_model.score_texts(_table(spark, root, "documents"))
+
+
+def classified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The quality classifier's verdict on every document."""
+    return quality_classifier.classify_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each document is toxic, and in which way."""
+    return toxicity.classify_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))

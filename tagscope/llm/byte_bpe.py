@@ -28,20 +28,22 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tagscope.llm.words import text_slices
+
 #: The split pattern of the vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text bytes in a block, which bounds a task's memory; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Buckets that distinct words are dealt to.
 BUCKETS = 1024
 
@@ -60,45 +62,44 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int,
     """Per block: its id, its distinct words, the document ids, and each
     document as the numbers of its words by position."""
     split = regex.compile(PATTERN).findall
-    n = 0
-    for b in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
-        for lo, hi in zip([0, *cuts], [*cuts, b.num_rows]):
-            numbers: dict[str, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            texts = [np.fromiter(map(numbers.__getitem__, split(t.as_py() or "")), dtype="<u4") for t in b.column(1)[lo:hi]]
-            yield (TaskContext.get().partitionId() << 32) + n, list(numbers), b.column(0)[lo:hi], texts
-            n += 1
+    for n, (ids, column) in enumerate(text_slices(batches, size)):
+        numbers: dict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        texts = [np.fromiter(map(numbers.__getitem__, split(t)), dtype="<u4") for t in column]
+        # The id covers the words, so blocks of two passes meet only if they are the same.
+        block = xxhash.xxh64_intdigest("\n".join(numbers).encode(), (TaskContext.get().partitionId() << 32) + n) >> 1
+        yield block, list(numbers), ids, texts
+
+
+def _pack(values: np.ndarray | bytes) -> bytes:
+    """Compressed numbers (as little-endian unsigned 32-bit integers) or text."""
+    return zstandard.compress(values if isinstance(values, bytes) else values.astype("<u4").tobytes(), 3)
 
 
-def _lists(values: pa.Array, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype="<u4")
 
 
 def distinct_words(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
-    """``block, bucket, numbers, words``: the distinct words of each block of
-    documents with their numbers, dealt to buckets by hash."""
+    """``block, bucket, steps, sizes, words``: the distinct words of each
+    block of documents, dealt to buckets by hash.  A row packs the words of
+    one bucket: their numbers in rising order, as differences, their lengths
+    and their joined text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, _, _ in _blocks(batches, block_bytes):
-            if not words:
-                continue
-            at = pd.util.hash_array(np.array(words, dtype=object), categorize=False) % buckets
+            at = pd.util.hash_array(np.array(words, dtype=object), categorize=False) % buckets if words else np.zeros(0, np.uint64)
             order = np.argsort(at, kind="stable")
             found, first = np.unique(at[order], return_index=True)
-            ends = np.append(first[1:], len(order))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(found), block)),
-                    pa.array(found.astype(np.int32)),
-                    _lists(pa.array(order.astype(np.int32)), ends),
-                    _lists(pa.array(words).take(pa.array(order)), ends),
-                ],
-                ["block", "bucket", "numbers", "words"],
-            )
+            rows = []
+            for bucket, numbers in zip(found.tolist(), np.split(order, first[1:])):
+                own = [words[n] for n in numbers.tolist()]
+                sizes = np.fromiter(map(len, own), dtype="<u4", count=len(own))
+                rows.append((block, bucket, _pack(np.diff(numbers, prepend=0)), _pack(sizes), _pack("".join(own).encode())))
+            yield from pa.Table.from_pandas(pd.DataFrame(rows, columns=["block", "bucket", "steps", "sizes", "words"]), schema=layout, preserve_index=False).to_batches()
 
-    return docs.select("doc_id", "text").mapInArrow(run, "block long, bucket int, numbers array<int>, words array<string>")
+    layout = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("steps", pa.binary()), ("sizes", pa.binary()), ("words", pa.binary())])
+    return docs.select("doc_id", "text").mapInArrow(run, "block long, bucket int, steps binary, sizes binary, words binary")
 
 
 def word_numbers(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -106,9 +107,8 @@ def word_numbers(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     by position, compressed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
         for block, _, ids, texts in _blocks(batches, block_bytes):
-            packed = pa.array([pack(t.tobytes()) for t in texts], pa.binary())
+            packed = pa.array([_pack(t) for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), ids, packed], ["block", "doc_id", "numbers"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, doc_id long, numbers binary")
@@ -124,38 +124,39 @@ def encode(docs: DataFrame, ranks_path: str | None = None, block_bytes: int = BL
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_word = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        bucket, known = None, {}
+        last, known = None, {}
         for b in batches:
-            out = []
-            for here, words in zip(b.column(1).to_pylist(), b.column(3)):
-                if here != bucket:
-                    bucket, known = here, {}
+            rows = []
+            for block, bucket, steps, sizes, words in zip(*(c.to_pylist() for c in b.columns)):
+                if bucket != last:
+                    last, known = bucket, {}
+                text, ends = zstandard.decompress(words).decode(), np.cumsum(_unpack(sizes)).tolist()
                 tokens = []
-                for w in words.as_py():
+                for start, end in zip([0, *ends], ends):
+                    w = text[start:end]
                     t = known.get(w)
                     if t is None:
                         t = known[w] = encode_word(w)
                     tokens.append(t)
-                sizes = np.fromiter(map(len, tokens), dtype="<u4", count=len(tokens))
-                out.append((sizes.tobytes(), np.fromiter(chain.from_iterable(tokens), dtype="<u4", count=int(sizes.sum())).tobytes()))
-            sizes, ids = zip(*out) if out else ((), ())
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "numbers", "sizes", "ids"])
+                rows.append((block, steps, _pack(np.array([len(t) for t in tokens])), _pack(np.array(list(chain.from_iterable(tokens))))))
+            yield from pa.Table.from_pandas(pd.DataFrame(rows, columns=layout.names), schema=layout, preserve_index=False).to_batches()
 
+    layout = pa.schema([("block", pa.int64()), ("steps", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())])
     words = distinct_words(docs, block_bytes, buckets).repartition("bucket").sortWithinPartitions("bucket")
-    answers = words.mapInArrow(answer, "block long, numbers array<int>, sizes binary, ids binary")
+    answers = words.mapInArrow(answer, "block long, steps binary, sizes binary, ids binary")
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers = words["numbers"].combine_chunks().flatten().to_numpy() if words.num_rows else np.zeros(0, np.int32)
-        sizes = np.frombuffer(b"".join(words["sizes"].to_pylist()), dtype="<u4").astype(np.int64)
-        ids = np.frombuffer(b"".join(words["ids"].to_pylist()), dtype="<u4")
+        none = [np.zeros(0, np.int64)]
+        numbers = np.concatenate(none + [np.cumsum(_unpack(x), dtype=np.int64) for x in words["steps"].to_pylist()])
+        sizes = np.concatenate(none + [_unpack(x) for x in words["sizes"].to_pylist()]).astype(np.int64)
+        ids = np.concatenate([np.zeros(0, "<u4")] + [_unpack(x) for x in words["ids"].to_pylist()])
         start, size = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
-        if len(numbers) and int(numbers.max()) >= len(numbers):
+        if not len(numbers) and any(len(_unpack(t)) for t in texts["numbers"].to_pylist()):
             raise ValueError("the documents changed between two reads of their table")
         start[numbers], size[numbers] = np.cumsum(sizes) - sizes, sizes
-        unpack = zstandard.ZstdDecompressor().decompress
         packed = []
         for t in texts["numbers"]:
-            w = np.frombuffer(unpack(t.as_py()), dtype="<u4")
+            w = _unpack(t.as_py())
             n = size[w]
             ends = np.cumsum(n)
             packed.append(ids[np.repeat(start[w] - ends + n, n) + np.arange(ends[-1] if len(w) else 0)].tobytes())

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.words import SPACE, whole
+from tagscope.llm.words import SPACE, packed, whole
 from tagscope.session import stored
 
 
@@ -47,9 +47,7 @@ def duplicate_groups(docs: DataFrame, fan_in: int = 16, first_runs: int = 256) -
         "exact_dedup",
     )
     runs = rows.select("digest", "length", "run", F.struct("points", (-F.col("doc_id")).alias("rank")).alias("best"), F.lit(1).cast("long").alias("n"))
-    left = first_runs
-    while left > 1:
-        left = math.ceil(left / fan_in)
+    for _ in range(max(1, math.ceil(math.log(first_runs, fan_in)))):
         runs = (
             runs.groupBy("digest", "length", F.floor(F.col("run") / fan_in).cast("int").alias("run"))
             .agg(F.max("best").alias("best"), F.sum("n").alias("n"))
@@ -79,7 +77,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         .where("_again or not _kept")
     )
     marks = stored(marks.withColumnRenamed("doc_id", "_id"), "exact_dedup")
-    marked = docs.withColumn("_sha", text_digest(whole("text"))).join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_digest")), "left")
-    once = marked.where("_kept is null").select(docs.columns)
-    again = marked.where("_kept and _again").dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    marked = packed(docs).join(marks, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (text_digest(whole("row.text")) == F.col("_digest")), "left")
+    once = marked.where("_kept is null").select("row.*")
+    again = marked.where("_kept and _again").dropDuplicates(["_id", "_digest"]).select("row.*")
     return once.unionByName(again)

@@ -24,8 +24,9 @@ def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndar
     for _ in range(30):
         p = sigmoid(x @ w)
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (labels - p) - penalty * w)
-        w += step * min(1.0, 5 / np.abs(step).max())
-        if np.abs(step).max() < 1e-4:
+        largest = np.abs(step).max()
+        w += step * min(1.0, 5 / max(largest, 1e-9))
+        if largest < 1e-4:
             break
     return w
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagscope.llm.words import whole, word_count
+from tagscope.llm.words import packed, whole, word_count
 from tagscope.session import stored
 
 #: Blocks that the documents of a source are dealt to; a source's last pass ends within half a block of its budget.
@@ -81,8 +81,8 @@ def find_weights(sources: DataFrame, max_repeats: float | None = None, target_en
     return Weights(high, z, words * z / lo if budget is None else budget, words)
 
 
-def _block(seed: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
+def _block(seed: int, doc_id: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
 def block_passes(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
@@ -114,10 +114,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
     Columns of these names in ``docs`` are replaced."""
     docs = docs.drop("pass", "block_order", "order")
     passes = stored(block_passes(docs, seed, **target), "mixing").select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("passes").alias("_passes"))
-    used = docs.join(passes, docs["source"].eqNullSafe(F.col("_source")) & (_block(seed) == F.col("_block"))).where("_passes > 0")
-    used = used.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
+    used = packed(docs).join(passes, F.col("row.source").eqNullSafe(F.col("_source")) & (_block(seed, "row.doc_id") == F.col("_block"))).where("_passes > 0")
+    used = used.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
     return used.select(
-        *docs.columns, "pass",
-        F.xxhash64("source", "_block", F.lit(seed), "pass").alias("block_order"),
-        F.xxhash64("doc_id", F.lit(seed), "pass").alias("order"),
+        "row.*", F.col("_pass").alias("pass"),
+        F.xxhash64("_source", "_block", F.lit(seed), "_pass").alias("block_order"),
+        F.xxhash64("row.doc_id", F.lit(seed), "_pass").alias("order"),
     )

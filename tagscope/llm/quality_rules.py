@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.words import SPACE, whole, word_array
+from tagscope.llm.words import SPACE, packed, whole, word_array
 from tagscope.session import stored
 
 #: Words in a passage whose repetition counts.
@@ -118,9 +118,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     unchanged; ``n_chars`` is counted anew where lines went."""
     changes = judge_documents(docs).where("not kept or removed_lines is not null")
     changes = stored(changes.groupBy(F.col("doc_id").alias("_id")).agg(F.first("kept").alias("_kept"), F.first("removed_lines").alias("_gone")), "quality_rules")
-    left = docs.join(changes, docs["doc_id"].eqNullSafe(F.col("_id")), "left").where("_kept is null or _kept")
-    text = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_gone", _line_hash(x))), "\n")
-    new = {"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text)}
+    left = packed(docs).join(changes, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left").where("_kept is null or _kept")
+    text = F.array_join(F.filter(F.split("row.text", "\n"), lambda x: ~F.array_contains("_gone", _line_hash(x))), "\n")
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast(docs.schema["n_chars"].dataType)
-    return left.withColumns(new).select(docs.columns)
+        row = row.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return left.select(F.when(F.col("_gone").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")

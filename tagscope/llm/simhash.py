@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.llm.words import packed
 from tagscope.operators.graph import connected_components
 from tagscope.session import stored
 
@@ -135,5 +136,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     """``docs`` with one document of each group, the one with the smallest
     id; columns unchanged.  Only the ids to drop are joined to the texts."""
     found = near_duplicates(docs, shingle, max_bits)
-    gone = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "simhash")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct(), "simhash")
+    return packed(docs).join(gone, F.col("row.doc_id") == F.col("_gone"), "left_anti").select("row.*")

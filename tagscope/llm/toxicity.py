@@ -10,6 +10,7 @@ without the text in question (out of fold).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from tagscope.llm.words import text_slices, whole
 from tagscope.session import stored
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Lengths of the word beginnings that count like words; inflected and compound words share them.
+BEGINNINGS = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
@@ -34,24 +37,38 @@ class Chain:
 
     def log_odds(self, texts: list[str]) -> np.ndarray:
         """One row per text, one column per category."""
-        x = word_presence(texts, self.words)
+        x = word_rates(texts, self.words)
         for w in self.weights.values():
             x = np.column_stack([x, predict(x, w)])
         return x[:, len(self.words) :]
 
 
-def word_presence(texts: list[str], words: list[str]) -> np.ndarray:
-    """Which of ``words`` each text has."""
+def word_rates(texts: list[str], words: list[str]) -> np.ndarray:
+    """How common each of ``words`` is in each text: 1 if it is every
+    hundredth word or more often.  An entry that ends in ``*`` stands for
+    all longer words that begin so."""
     place = {w: i for i, w in enumerate(words)}
     x = np.zeros((len(texts), len(words)))
+    known: dict[str, list[int]] = {}
     for row, text in enumerate(texts):
-        x[row, [place[w] for w in place.keys() & set(_WORD.findall(text.lower()))]] = 1
-    return x
+        found = Counter(_WORD.findall(text.lower()))
+        for word, n in found.items():
+            places = known.get(word)
+            if places is None:
+                forms = [word, *(f"{word[:k]}*" for k in BEGINNINGS if k < len(word))]
+                places = known[word] = [place[f] for f in forms if f in place]
+            for i in places:
+                x[row, i] += n
+        x[row] *= 100 / max(found.total(), 1)
+    return np.minimum(x, 1)
 
 
 def telling_words(labelled: DataFrame, category: str, n: int, min_documents: int = 5) -> list[str]:
-    """The ``n`` words whose presence depends most on the category (chi squared)."""
-    found = labelled.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word"), F.col(category).alias("y"))
+    """The ``n`` words and word beginnings whose presence depends most on the category (chi squared)."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
+    lengths = F.array(*map(F.lit, BEGINNINGS))
+    begun = F.flatten(F.transform(words, lambda w: F.transform(F.filter(lengths, lambda k: k < F.char_length(w)), lambda k: F.concat(F.substring(w, F.lit(1), k), F.lit("*")))))
+    found = labelled.select(F.explode(F.array_distinct(F.concat(words, begun))).alias("word"), F.col(category).alias("y"))
     total, ones = labelled.agg(F.count("*"), F.sum(category)).first()
     if not ones or ones == total:
         return []
@@ -66,14 +83,14 @@ def train_chain(labelled: DataFrame, categories: list[str], words_per_category:
     category), a table small enough for one machine."""
     words = sorted({w for c in categories for w in telling_words(labelled, c, words_per_category)})
 
-    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = word_presence([t or "" for t in b.column(1).to_pylist()], words).astype(np.uint8)
+            x = word_rates([t or "" for t in b.column(1).to_pylist()], words).astype(np.float32)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([r.tobytes() for r in x], pa.binary()), *b.columns[2:]], ["doc_id", "x", *categories])
 
     layout = "doc_id long, x binary, " + ", ".join(f"`{c}` int" for c in categories)
-    rows = labelled.select("doc_id", "text", *categories).mapInArrow(presence, layout).toPandas().sort_values("doc_id")
-    x = np.frombuffer(b"".join(map(bytes, rows["x"])), np.uint8).reshape(len(rows), len(words)).astype(float)
+    rows = labelled.select("doc_id", "text", *categories).mapInArrow(rates, layout).toPandas().sort_values("doc_id")
+    x = np.frombuffer(b"".join(map(bytes, rows["x"])), np.float32).reshape(len(rows), len(words)).astype(float)
     fold, weights = np.arange(len(rows)) % folds, {}
     for c in categories:
         y = rows[c].to_numpy(float)

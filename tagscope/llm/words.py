@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Matches one white-space character, in Java's and in Python's syntax.
@@ -21,6 +21,12 @@ def whole(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def packed(table: DataFrame) -> DataFrame:
+    """``table`` with all its columns in one, ``row``, so that none can clash
+    with those of a join; ``select("row.*")`` gives them back."""
+    return table.select(F.struct("*").alias("row"))
+
+
 def word_array(text: Column) -> Column:
     """The words of a text in order."""
     return F.filter(F.split(text, SPACE + "+"), lambda w: w != "")

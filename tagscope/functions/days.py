@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-month-day with hyphens, optionally a space and an H:mm[:ss[.fff]] time.
-DAY_TEXT = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+DAY_TEXT = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -40,7 +40,7 @@ def is_exact_day_text(dt: Column | str) -> Column:
     """True when ``dt`` is written exactly ``yyyy-MM-dd`` and is a valid date."""
     dt = _col(dt)
     return F.coalesce(
-        dt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & dt.try_cast("date").isNotNull(),
+        dt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & dt.try_cast("date").isNotNull(),
         F.lit(False),
     )
 

@@ -18,12 +18,15 @@ def _col(c: Column | str) -> Column:
 
 def is_json_object(doc: Column | str) -> Column:
     """True when the text parses as exactly one JSON object (duplicate keys,
-    trailing text, arrays, scalars, empty and NULL texts are not)."""
+    trailing text, arrays, scalars, empty and NULL texts are not).
+
+    The parser stops after the first value, so the text is also parsed inside
+    an array and inside an object: what follows the value breaks one of them."""
     doc = _col(doc)
     test = (
-        F.try_parse_json(doc).isNotNull()
+        F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}"))).isNotNull()
         & F.json_object_keys(doc).isNotNull()
-        & F.rtrim(doc).endswith("}")
     )
     return F.coalesce(test, F.lit(False))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # One octet, 0-255, one to three digits, a leading zero allowed.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Exactly four octets separated by dots, and nothing else.
-VALID_IPV4 = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+VALID_IPV4 = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 # RFC 1918 private ranges as inclusive (first, last) address numbers:
 # 10.0.0.0/8, 172.16.0.0/12 and 192.168.0.0/16.
@@ -32,7 +32,7 @@ PRIVATE_PREFIX = r"^(0?10\.|172\.0?(1[6-9]|2[0-9]|3[01])\.|192\.168\.)"
 # two bounds.
 LEGACY_EXCLUDED_OPEN_RANGE = (167772160, 184549375)
 _TEN = r"^0?10\."
-_TEN_BOUNDS = r"^0?10\.(0{1,3}\.0{1,3}\.0{1,3}|255\.255\.255)$"
+_TEN_BOUNDS = r"^0?10\.(0{1,3}\.0{1,3}\.0{1,3}|255\.255\.255)\z"
 
 
 def _col(c: Column | str) -> Column:

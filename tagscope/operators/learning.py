@@ -16,13 +16,18 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.session import stored
+
 HASHED_FEATURES = 1 << 14
 
 
-def cluster_profiles(tag_sets: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20) -> DataFrame:
+def cluster_profiles(tag_sets: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20, features: int = HASHED_FEATURES) -> DataFrame:
     """``ipid, cluster, cluster_size`` from k-means on L2-normalised binary
-    tag vectors, so clusters group addresses by cosine similarity."""
-    tf = HashingTF(inputCol="tags", outputCol="_raw", numFeatures=HASHED_FEATURES, binary=True)
+    tag vectors, so clusters group addresses by cosine similarity.
+
+    Tags are hashed to ``features`` places; choose several times as many as
+    there are tags, or unrelated tags share a place."""
+    tf = HashingTF(inputCol="tags", outputCol="_raw", numFeatures=features, binary=True)
     vec = Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(tf.transform(tag_sets))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("ipid", F.col("cluster").cast("int").alias("cluster"), "n_tags")
@@ -32,9 +37,10 @@ def cluster_profiles(tag_sets: DataFrame, k: int = 8, seed: int = 7, max_iter: i
 
 def dense_ids(items: DataFrame, col: str = "item") -> DataFrame:
     """``<col>, _ix``: a dense integer id per distinct value, assigned by a
-    distributed zip-with-index (no single task sees every value)."""
-    distinct = items.select(col).distinct()
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF(f"{col} string, _ix int")
+    distributed zip-with-index (no single task sees every value).  Values
+    and ids are stored, so that every later job sees the same ids."""
+    distinct = stored(items.select(col).distinct(), "dense_ids")
+    return stored(distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF(f"{col} string, _ix int"), "dense_ids")
 
 
 def cooccurrence_embeddings(

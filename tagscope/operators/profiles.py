@@ -76,11 +76,6 @@ def explode_profile(profiles: DataFrame) -> DataFrame:
     )
 
 
-def filter_min_entries(profiles: DataFrame, min_entries: int = 5) -> DataFrame:
-    """Keeps profiles with at least ``min_entries`` entries."""
-    return profiles.where(F.col("n_entries") >= F.lit(min_entries))
-
-
 def preview_profiles(profiles: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` profiles with the smallest address, in that order.  Planned
     as a top-k (TakeOrderedAndProject), not a full sort."""

@@ -23,7 +23,7 @@ strong rule, so the quadratic step only sees frequent items.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.operators.pairs import DEFAULT_BLOCK_SIZE, block_pairs, blocks_needed
@@ -116,14 +116,14 @@ def subject_item_pairs(sic: DataFrame, keys: tuple[str, ...] = (), block_size: i
     """``keys..., subject, item_a, item_b, n`` straight from pre-aggregated
     ``(subject, item, n)`` rows, without building basket arrays.
 
-    Each subject's item count is a window count over its pre-aggregated
-    rows (one row per distinct item, so a heavy subject is k rows); its
-    items are spread over ``ceil(k / block_size)`` blocks by item hash and
+    Each subject's item count is joined back to its pre-aggregated rows, a
+    join that adaptive execution splits for a heavy subject; its items are
+    spread over ``ceil(k / block_size)`` blocks by item hash and
     paired cell by cell, so neither a heavy subject's items nor its pairs are
     ever gathered in one row or one task."""
     group = [*keys, "subject"]
-    sized = sic.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    rows = sized.where(F.col("_k") > 1).withColumn("_nb", blocks_needed(F.col("_k"), block_size))
+    sizes = sic.groupBy(*group).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    rows = sic.join(sizes, group).withColumn("_nb", blocks_needed(F.col("_k"), block_size))
     rows = rows.withColumn("_blk", F.pmod(F.xxhash64("item"), F.col("_nb").cast("bigint")).cast("int"))
     pairs = block_pairs(rows, group, "item", ["n"], "_nb", "_blk")
     return pairs.select(*group, "item_a", "item_b", (F.col("n_a") * F.col("n_b")).alias("n"))
@@ -194,14 +194,6 @@ def filter_strong_rules(rules: DataFrame, min_support: float = 0.01, min_confide
     )
 
 
-def frequent_items(tx: DataFrame, min_support: float, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``keys..., item, n`` for items carried by more than ``min_support`` of
-    the subjects (distinct counting)."""
-    sic = subject_item_counts(tx, "distinct", keys)
-    counts = with_subject_total(counts_from_subject_items(sic, "distinct", keys), sic, keys)
-    return counts.where(F.col("n") / F.col("_N") > F.lit(min_support)).select(*keys, "item", "n")
-
-
 def all_rule_metrics(
     tx: DataFrame,
     counting: str = "distinct",

@@ -1,8 +1,8 @@
 """Scoring: look tags up in the points table and sum them per address.
 
-The points table is a small dimension: it is validated and, when its row
-count is within bounds, broadcast so the lookup is a map-side hash join with
-no shuffle of the observations.  Tags are trimmed of surrounding spaces and
+The points table is a small dimension: it is validated, and Spark broadcasts
+it when its size is below the broadcast threshold, so the lookup is then a
+map-side hash join with no shuffle of the observations.  Tags are trimmed of surrounding spaces and
 matched case-sensitively; unknown tags score 0 but still count as entries.
 """
 
@@ -28,10 +28,7 @@ def filter_public_ips(obs: DataFrame, ip_col: str = "ipid", ip_policy: str = "rf
 
 def lookup_tag_points(obs: DataFrame, points: DataFrame, tag_col: str = "tagid") -> DataFrame:
     """Adds ``points``: the points of the trimmed tag, 0 when unknown."""
-    pts, small = checked_points(points)
-    dim = pts.select(F.col("tagid").alias("_tag_key"), F.col("points").alias("_points"))
-    if small:
-        dim = F.broadcast(dim)
+    dim = checked_points(points).select(F.col("tagid").alias("_tag_key"), F.col("points").alias("_points"))
     return (
         obs.withColumn("_tag_key", F.trim(F.col(tag_col)))
         .join(dim, "_tag_key", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.days import check_day_text, normalize_day
 from tagscope.operators import rules as R
-from tagscope.sinks.tables import write_partitions
+from tagscope.sinks.tables import replace_days
 from tagscope.sources.slices import slice_normalized_day
 from tagscope.sources.tables import observations, subject_items
 
@@ -58,7 +58,7 @@ def association_rules(
     tx = tag_transactions(observations(spark, root), day)
     rules = R.mine_rules(tx, min_support, min_confidence, counting)
     if output:
-        write_partitions(rules.withColumn("day", F.lit(check_day_text(day)).cast("date")), output, ["day"])
+        return replace_days(rules.withColumn("day", F.lit(check_day_text(day)).cast("date")), output, "day", [day]).drop("day")
     return rules
 
 
@@ -137,8 +137,8 @@ def backfill_rules_by_day(
 
     Days already recorded in ``<output>/_progress`` are kept; the rest are
     mined up to ``days_per_job`` at a time in one pass each, their partitions
-    replaced (dynamic overwrite) and then recorded as done.  A day without
-    strong pairs is recorded with no partition."""
+    replaced and then recorded as done.  A day without strong pairs gets an
+    empty partition."""
     from tagscope.functions.days import day_range
     from tagscope.sinks.progress import completed_keys, mark_completed
 
@@ -152,7 +152,7 @@ def backfill_rules_by_day(
         tx = tag_transactions_by_day(obs, chunk[0], chunk[-1])
         tx = tx.where(F.col("day").isin([F.lit(d).cast("date") for d in chunk]))
         rules = R.mine_rules(tx, min_support, min_confidence, "distinct", keys=("day",))
-        write_partitions(rules, output, ["day"])
+        replace_days(rules, output, "day", chunk)
         mark_completed(spark, progress, chunk)
         written.extend(chunk)
     return written

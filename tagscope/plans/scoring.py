@@ -10,13 +10,13 @@ adding the day to the grouping key instead of looping over days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagscope.functions.days import check_day_text, is_exact_day_text
 from tagscope.operators.scoring import lookup_tag_points, score_observations, score_sums, tag_points_map
 from tagscope.operators.profiles import tag_list_texts, usable_entries
-from tagscope.sinks.tables import write_partitions
+from tagscope.sinks.tables import replace_days
 from tagscope.sources.slices import slice_day
 from tagscope.sources.tables import observations, points
 
@@ -47,7 +47,7 @@ def ip_scores(
     ``tag_time``, replacing only that day."""
     df = score_day(observations(spark, root), points(spark, root), day, min_entries=min_entries, ip_policy=ip_policy)
     if output:
-        write_partitions(df, output, ["tag_time"])
+        return replace_days(df, output, "tag_time", [day])
     return df
 
 
@@ -170,9 +170,8 @@ def backfill_ip_scores(
     Completed days are recorded in ``<output>/_progress`` after their
     partitions commit, so a rerun skips them and redoes the rest.  Each job
     scores up to ``days_per_job`` days in one pass and replaces exactly those
-    partitions (dynamic overwrite), so a partially written day is replaced,
-    never appended to.  A day with no qualifying address is recorded as done
-    with no partition.
+    partitions, so a partially written day is replaced, never appended to.
+    A day with no qualifying address gets an empty partition.
     """
     from tagscope.functions.days import day_range
     from tagscope.sinks.progress import completed_keys, mark_completed
@@ -185,7 +184,7 @@ def backfill_ip_scores(
     for i in range(0, len(pending), max(1, days_per_job)):
         chunk = pending[i : i + days_per_job]
         df = score_days(obs, pts, None, None, chunk, min_entries=min_entries)
-        write_partitions(df, output, ["tag_time"])
+        replace_days(df, output, "tag_time", chunk)
         mark_completed(spark, progress, chunk)
         written.extend(chunk)
     return written
@@ -244,48 +243,34 @@ def top_ips_by_score_daily(
 
 
 QUANTILES = (0.5, 0.9, 0.99)
-# Candidate offsets around each target rank: the approximate percentile can
-# land on the upper side of a run of tied scores, so a few nearby ranks are
-# tried and the candidate whose exact rank is closest to the target is kept.
-_CANDIDATE_OFFSETS = (0.0, -0.004, -0.008, 0.004, 0.008)
+# A reported score may miss its target rank by this share of the day's scores.
+RANK_TOLERANCE = 0.01
 
 
 def approx_score_quantiles_daily(
-    spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END, accuracy: int = 10000
+    spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END
 ) -> DataFrame:
-    """Approximate median, p90 and p99 of each day's scores, with the exact
-    count, minimum and maximum.
-
-    One aggregate per day computes approximate percentiles (rank error about
-    1/``accuracy``) at a few ranks around each target; a second aggregate
-    over the day's scores counts exactly how many scores lie at or below
-    each candidate, and the candidate whose count is nearest the target
-    rank is reported.  Reported values are always scores of that day."""
-    s = _backfill_rows(spark, root, start, end).select("tag_time", "score")
-    ranks = [min(1.0, max(0.0, q + d)) for q in QUANTILES for d in _CANDIDATE_OFFSETS]
-    per_day = s.groupBy("tag_time").agg(
-        F.count(F.lit(1)).alias("n_ips"),
-        F.percentile_approx("score", ranks, accuracy).alias("_c"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-    )
-    cand = F.col("_c")
-    counts = (
-        s.join(per_day.select("tag_time", "_c"), "tag_time")
-        .groupBy("tag_time")
-        .agg(*[F.sum(F.when(F.col("score") <= cand[i], 1).otherwise(0)).alias(f"_k{i}") for i in range(len(ranks))])
+    """Median, p90 and p99 of each day's scores, with their count, minimum
+    and maximum.
+
+    The scores of a day are counted per value, and running totals of that
+    small histogram give each value's exact rank.  The value whose rank is
+    nearest the target is reported; if equal scores leave none within
+    ``RANK_TOLERANCE``, the least value that reaches the target."""
+    s = _backfill_rows(spark, root, start, end)
+    day = Window.partitionBy("tag_time")
+    hist = s.groupBy("tag_time", "score").agg(F.count(F.lit(1)).alias("n"))
+    hist = hist.withColumn("rank", F.sum("n").over(day.orderBy("score"))).withColumn("all", F.sum("n").over(day))
+
+    def quantile(q: float) -> Column:
+        off, room = F.col("rank") - F.col("all") * F.lit(q), F.col("all") * F.lit(RANK_TOLERANCE)
+        near = (off >= -room) & (off <= room + 1)
+        choice = F.when(near, 0).when(off >= 0, 1).otherwise(2)
+        return F.min_by("score", F.struct(choice, F.when(near, F.abs(off)).otherwise(0.0), "score")).alias(f"p{round(q * 100)}")
+
+    return hist.groupBy("tag_time").agg(
+        F.sum("n").alias("n_ips"), *map(quantile, QUANTILES), F.min("score").alias("min_score"), F.max("score").alias("max_score")
     )
-    j = per_day.join(counts, "tag_time")
-    n = F.col("n_ips")
-    out = [F.col("tag_time"), n]
-    width = len(_CANDIDATE_OFFSETS)
-    for qi, q in enumerate(QUANTILES):
-        idx = range(qi * width, (qi + 1) * width)
-        # Score each candidate by how far its exact rank is from q*n; the
-        # struct minimum picks the nearest, ties to the first offset.
-        scored = [F.struct(F.abs(F.col(f"_k{i}") - n * F.lit(q)).alias("d"), F.lit(k).alias("o"), cand[i].alias("v")) for k, i in enumerate(idx)]
-        out.append(F.least(*scored)["v"].alias(f"p{int(round(q * 100))}"))
-    return j.select(*out, "min_score", "max_score")
 
 
 def score_anomalies(

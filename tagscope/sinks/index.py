@@ -155,24 +155,3 @@ def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE)
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """The actions a ``FileBulkTransport`` received."""
     return spark.read.schema(ACTION_SCHEMA).json(folder)
-
-
-def sink_index_bulk(
-    docs: DataFrame,
-    transport,
-    index: str,
-    id_col: str | None = "id",
-    doc_type: str = "_doc",
-    batch_size: int = DEFAULT_BATCH_SIZE,
-    doc_col: str = "doc",
-) -> int:
-    """Bulk-indexes ``docs``: under ``id_col`` where it is set, under a
-    generated ID where it is NULL (or for every row when ``id_col`` is None).
-    Returns the number of accepted actions."""
-    return deliver(index_actions(docs, index, doc_type, id_col, doc_col), transport, batch_size)
-
-
-def sink_index_append(docs: DataFrame, transport, index: str, batch_size: int = DEFAULT_BATCH_SIZE, doc_col: str = "doc") -> int:
-    """Adds every document under a generated ID with type ``repo``.  Not
-    idempotent: running it twice adds the documents twice."""
-    return deliver(index_actions(docs, index, "repo", None, doc_col), transport, batch_size)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tagscope.session import stored
+
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...], fmt: str = "parquet") -> None:
     """Writes ``df`` under ``path`` partitioned by ``partition_cols``,
@@ -22,6 +24,18 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple
     )
 
 
+def replace_days(df: DataFrame, path: str, day_col: str, days: list[str]) -> DataFrame:
+    """Writes ``df`` under ``path`` partitioned by ``day_col``, replacing every
+    day of ``days``: one that has no rows now gets an empty partition.
+    Returns the rows written, which are computed once."""
+    df = stored(df, "days")
+    write_partitions(df, path, [day_col])
+    found = {str(r[0]) for r in df.select(day_col).distinct().collect()}  # some of ``days``
+    for day in sorted({*days} - found):
+        df.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day}")
+    return df
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes ``df`` to ``path``, replacing whatever was there."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -7,44 +7,13 @@ padded or NULL tag, or a NULL points value, is rejected before scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The built-in default points table: for each tag family, the points of
-# levels _001, _002, ... in order.  Tags outside this table score 0.
-DEFAULT_POINTS_BY_FAMILY = {
-    "A11U001": (5, 5),
-    "A11U002": (10, 9, 8),
-    "A11U003": (10, 9, 8),
-    "A11U004": (1, 2, 4, 6, 8, 10, 12),
-    "A11U005": (10, 9, 8),
-    "A11U006": (6, 8, 10),
-    "A11U007": (10, 8, 6, 4, 2),
-    "A11U008": (10, 8, 6, 4, 2),
-    "A10U009": (10, 10),
-    "A11U010": (10, 9, 8),
-    "A11U011": (10, 9, 8),
-}
-
-# A points table larger than this is not broadcast to the lookup; the join
-# falls back to a shuffle join.
-MAX_BROADCAST_POINTS = 1_000_000
-
-
 class PointsTableError(ValueError):
     """The points table has a defect that would make scores ambiguous."""
 
 
-def default_points(spark: SparkSession) -> DataFrame:
-    """The built-in points table as a DataFrame ``tagid, points``."""
-    rows = [
-        (f"{family}_{level:03d}", pts)
-        for family, values in DEFAULT_POINTS_BY_FAMILY.items()
-        for level, pts in enumerate(values, start=1)
-    ]
-    return spark.createDataFrame(rows, "tagid STRING, points INT")
-
-
 def points_problems(points: DataFrame) -> DataFrame:
     """One row per defective points row with its first problem:
     ``null_tag``, ``null_points``, ``padded`` or ``repeated``."""
@@ -62,20 +31,10 @@ def points_problems(points: DataFrame) -> DataFrame:
     )
 
 
-def checked_points(points: DataFrame) -> tuple[DataFrame, bool]:
-    """Validates the points table and decides whether it may be broadcast.
-
-    Runs one small aggregate over the table.  Raises ``PointsTableError`` when
-    a tag repeats or a tag or value is missing.  Returns the table and whether
-    its row count is within ``MAX_BROADCAST_POINTS``.
-    """
-    stats = points.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("tagid").alias("tags"),
-        F.sum(F.when(F.col("tagid").isNull() | F.col("points").isNull(), 1).otherwise(0)).alias("nulls"),
-    ).first()
-    if stats["nulls"]:
-        raise PointsTableError("points table has a NULL tagid or points value")
-    if stats["rows"] != stats["tags"]:
-        raise PointsTableError("points table repeats a tagid")
-    return points, stats["rows"] <= MAX_BROADCAST_POINTS
+def checked_points(points: DataFrame) -> DataFrame:
+    """Returns ``points``, or raises ``PointsTableError`` if any row has a
+    problem."""
+    bad = points_problems(points).first()
+    if bad:
+        raise PointsTableError(f"points table has a defective row: {bad.problem}, tag {bad.tagid!r}")
+    return points

@@ -9,7 +9,7 @@ import pytest
 from tagscope.plans.scoring import backfill_ip_scores, ip_scores
 from tagscope.plans.documents import ip_score_documents
 from tagscope.sinks.index import FileBulkTransport, RejectedItemError, deliver, index_actions, read_delivered
-from tagscope.sinks.tables import write_partitions
+from tagscope.sinks.tables import replace_days, write_partitions
 
 from .conftest import data_dir
 
@@ -136,3 +136,23 @@ def test_score_index_load_delivers_every_document(spark):
     sent = ip_score_index_load(spark, root).collect()
     assert sorted((r.id, r.doc) for r in sent) == docs
     assert all(r["index"] == "ip_tag" and r.doc_type == "_doc" for r in sent)
+
+
+def test_a_day_without_rows_replaces_the_old_ones(spark, scratch):
+    out = os.path.join(scratch, "days")
+    days = ["2020-06-01", "2020-06-02"]
+    rows = spark.createDataFrame([(1, d) for d in days], "n INT, day STRING")
+    assert replace_days(rows, out, "day", days).count() == 2
+    assert replace_days(rows.where("false"), out, "day", days[:1]).count() == 0
+    assert [str(r.day) for r in spark.read.parquet(out).collect()] == days[1:]
+
+
+def test_written_scores_and_rules_are_those_returned(spark, scratch):
+    from tagscope.plans.rules import association_rules
+
+    root = data_dir("sf0.001")
+    for job, day_col in ((ip_scores, "tag_time"), (association_rules, "day")):
+        out = os.path.join(scratch, day_col)
+        returned = job(spark, root, "2020-06-05", output=out)
+        assert returned.count() == spark.read.parquet(out).count() == job(spark, root, "2020-06-05").count() > 0
+        assert returned.columns == job(spark, root, "2020-06-05").columns

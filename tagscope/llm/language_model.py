@@ -1,10 +1,11 @@
 """A Katz backoff language model of words, and its score of every text.
 
-The model has single words and pairs.  Pairs are kept for frequent words
-only, those with at least ``min_share`` of all tokens; there can be no more
-than ``1 / min_share`` of them, so their list fits in every task, while the
-counts of all other words and of pairs grow with the corpus and stay in
-stored tables, partitioned by order.
+The model has all single words and all pairs of the training texts.  Both
+grow with the corpus and stay in a stored table, partitioned by order, to
+which the words and pairs of each text are joined.  Only the scores of
+frequent words, those with at least ``min_share`` of all tokens, also travel
+to every task: there can be no more than ``1 / min_share`` of them, and they
+need no join then.  The scores are the same with any such list.
 
 Counts up to five are discounted by Good and Turing's estimate.  What a word
 history loses to discounts is shared among the words never seen after it, in
@@ -30,8 +31,8 @@ from tagscope.session import stored
 
 #: Counts above this are not discounted.
 TRUSTED = 5
-#: Keys of the per-document sums that travel with the words looked up: tokens, known tokens, base score, score, copies.
-SUMS = {"n_tokens": -(1 << 60), "n_known": -(1 << 60) - 1, "base_score": -(1 << 60) - 2, "score": -(1 << 60) - 3, "copies": -(1 << 60) - 4}
+#: Keys of the per-document sums that travel with the words looked up, below those of all pairs.
+SUMS = {k: -(1 << 62) - 1 - i for i, k in enumerate(("n_tokens", "n_known", "base_score", "score", "copies"))}
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -59,11 +60,16 @@ class Tokens:
         at = np.minimum(np.searchsorted(frequent, self.words), len(frequent) - 1)
         return np.where(frequent[at] == self.words, at, -1)[self.codes]
 
-    def pairs(self, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys (negative) of neighbours that are both frequent, and their texts."""
-        a, b = places[:-1], places[1:]
-        both = (a >= 0) & (b >= 0) & (self.docs[:-1] == self.docs[1:])
-        return -1 - (a[both] * n + b[both]), self.docs[:-1][both]
+    def pairs(self, by_text: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct pair of neighbours, or each of every text: hashes of
+        its two words, how often it occurs, and its text (or zero)."""
+        size = len(self.words)
+        same = self.docs[:-1] == self.docs[1:]
+        key = self.codes[:-1][same] * size + self.codes[1:][same]
+        if by_text:
+            key += self.docs[:-1][same] * size**2
+        key, n = np.unique(key, return_counts=True)
+        return self.words[key // size % size], self.words[key % size], n, key // size**2
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -81,16 +87,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``gram, n``: how often each pair of frequent tokens occurs."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``a, b, n``: how often each token ``b`` follows each token ``a``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            t = Tokens(texts)
-            gram, n = np.unique(t.pairs(t.places(frequent), len(frequent))[0], return_counts=True)
-            yield _batch(gram=gram, n=n)
+            a, b, n, _ = Tokens(texts).pairs()
+            yield _batch(a=a, b=b, n=n)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("doc_id", "text").mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> dict[int, float]:
@@ -134,38 +139,31 @@ def score_texts(docs: DataFrame, min_share: float = 1e-4) -> DataFrame:
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
     singles = words.select("gram", "n", base.alias("base"), F.log10(_discounted(word_discounts) * F.lit(scale / max(total, 1))).alias("log_p"))
 
-    top = singles.where(F.col("n") >= max(min_share * total, 1)).toPandas().sort_values("gram")  # 1 / min_share rows at most
-    frequent, size = top["gram"].to_numpy(np.int64), len(top)
-    log_p, n = top["log_p"].to_numpy(float), top["n"].to_numpy(float)
-    # Pairs: the probability after each history, before what is left to backoff.
-    pairs = stored(count_pairs(train, frequent), "language_model")
-    table = docs.sparkSession.createDataFrame(pd.DataFrame({"place": np.arange(size), "log_p": log_p, "uses": n}), "place long, log_p double, uses double")
-    code = -F.col("gram") - 1
-    after = (
-        pairs.select("gram", _discounted(discounts(pairs)).alias("count"), F.floor(code / F.lit(max(size, 1))).alias("a"), F.pmod(code, F.lit(max(size, 1))).alias("b"))
-        .join(table.select(F.col("place").alias("a"), "uses"), "a")
-        .join(table.select(F.col("place").alias("b"), "log_p"), "b")
-        .withColumn("p", F.col("count") / F.col("uses"))
-    )
-    sums = after.groupBy("a").agg(F.sum("p").alias("seen"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower")).toPandas()  # a row per frequent word at most
-    a = sums["a"].to_numpy(np.int64)
+    # The key of a pair is negative; look_up() builds the same.
+    key = -1 - F.shiftright(F.col("a").bitwiseXOR(F.shiftright("b", 1)), 1)
+    pairs = count_pairs(train).join(singles.select(F.col("gram").alias("b"), "log_p"), "b")
+    pairs = stored(pairs.select("a", key.alias("gram"), "n", "log_p"), "language_model")
+    count = _discounted(discounts(pairs))
+    histories = pairs.groupBy("a").agg(F.sum("n").alias("uses"), F.sum(count).alias("count"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower"))
     # At least one use in (uses + 1) is left to words not seen after the history.
-    shrink = np.minimum(1.0, n[a] / (n[a] + 1) / sums["seen"].to_numpy(float))
-    log_backoff, log_shrink = np.zeros(size), np.zeros(size)
-    log_backoff[a] = np.log10((1 - shrink * sums["seen"].to_numpy(float)) / (1 - sums["lower"].to_numpy(float)))
-    log_shrink[a] = np.log10(shrink)
-    weights = docs.sparkSession.createDataFrame(pd.DataFrame({"a": np.arange(size), "change": log_shrink - log_backoff}), "a long, change double")
-    # What a seen pair gains over backing off.
-    gains = after.join(weights, "a").select("gram", (F.log10("p") + F.col("change") - F.col("log_p")).alias("log_p"))
-    model = singles.select("gram", F.lit(1).alias("order"), "base", "log_p").unionByName(gains.select("gram", F.lit(2).alias("order"), F.lit(0.0).alias("base"), "log_p"))
+    histories = histories.withColumn("p_each", F.least(1 / F.col("uses"), F.col("uses") / (F.col("uses") + 1) / F.col("count")))
+    log_backoff = F.log10((1 - F.col("p_each") * F.col("count")) / (1 - F.col("lower")))
+    histories = stored(histories.select("a", log_backoff.alias("log_backoff"), (F.log10("p_each") - log_backoff).alias("change")), "language_model")
+    # A word's score holds the backoff after it; a seen pair adds what it gains over backing off.
+    backed_off = singles.join(histories, F.col("gram") == F.col("a"), "left").withColumn("log_p", F.col("log_p") + F.coalesce("log_backoff", F.lit(0.0)))
+    gains = pairs.join(histories, "a").withColumn("log_p", F.log10(count) + F.col("change") - F.col("log_p"))
+    model = backed_off.select("gram", F.lit(1).alias("order"), "n", "base", "log_p").unionByName(
+        gains.select("gram", F.lit(2).alias("order"), "n", F.lit(0.0).alias("base"), "log_p")
+    )
     model = stored(model, "language_model", ("order",))
 
+    top = model.where((F.col("order") == 1) & (F.col("n") >= max(min_share * total, 1))).toPandas().sort_values("gram")  # 1 / min_share rows at most
+    frequent, log_p, log_base = top["gram"].to_numpy(np.int64), top["log_p"].to_numpy(float), top["base"].to_numpy(float)
     no_base, no_log_p = -math.log10(total + distinct + 1), math.log10(unseen)
-    log_base = top["base"].to_numpy(float)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: sums over its frequent words, then its other words and
-        its pairs, which the stored model scores."""
+        """Per text: its other words and its pairs, which the stored model
+        scores, then sums over its frequent words."""
         for ids, texts in text_slices(batches):
             t, docs_n = Tokens(texts), len(texts)
             at = t.places(frequent)
@@ -175,28 +173,25 @@ def score_texts(docs: DataFrame, min_share: float = 1e-4) -> DataFrame:
                 "n_tokens": np.bincount(t.docs, minlength=docs_n),
                 "n_known": np.bincount(sure, minlength=docs_n),
                 "base_score": np.bincount(sure, log_base[sure_at], docs_n),
-                "score": np.bincount(sure, (log_p + log_backoff)[sure_at], docs_n),
+                "score": np.bincount(sure, log_p[sure_at], docs_n),
                 "copies": np.ones(docs_n),
             }
-            pair, pair_docs = t.pairs(at, size)
-            gram = np.concatenate([t.words[t.codes[~known]], pair])
-            doc = np.concatenate([t.docs[~known], pair_docs])
-            order = np.lexsort((gram, doc))
-            gram, doc = gram[order], doc[order]
-            first = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])])) if len(gram) else np.zeros(0, np.int64)
-            times = np.diff(np.append(first, len(gram)))
-            doc = np.concatenate([doc[first], *([np.arange(docs_n)] * len(SUMS))])
+            word, n_word = np.unique(t.docs[~known] * len(t.words) + t.codes[~known], return_counts=True)
+            a, b, n_pair, pair_docs = t.pairs(by_text=True)
+            gram = np.concatenate([t.words[word % len(t.words)], -1 - ((a ^ (b >> 1)) >> 1)])
+            doc = np.concatenate([word // len(t.words), pair_docs, *([np.arange(docs_n)] * len(SUMS))])
+            times = np.concatenate([n_word, n_pair])
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.take(pa.array(doc)),
-                    pa.array(np.concatenate([gram[first], *(np.full(docs_n, k) for k in SUMS.values())])),
+                    pa.array(np.concatenate([gram, *(np.full(docs_n, k) for k in SUMS.values())])),
                     pa.array(np.concatenate([times.astype(float), *(values[k].astype(float) for k in SUMS)])),
                 ],
                 ["doc_id", "gram", "times"],
             )
 
     looked_up = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, gram long, times double")
-    found = looked_up.join(model, "gram", "left")
+    found = looked_up.join(model.drop("n"), "gram", "left")
     gram, times, word = F.col("gram"), F.col("times"), F.col("gram") >= 0
 
     def total_of(name: str, each: Column) -> Column:

@@ -48,7 +48,8 @@ class Katz:
         return self.backoff.get(before, 1.0) * self.p.get(word, self.unseen)
 
 
-def test_scores_match_a_model_of_dictionaries(spark):
+@pytest.mark.parametrize("min_share", [0.0, 1e-4, 0.01, 1.0])
+def test_scores_match_a_model_of_dictionaries(spark, min_share):
     rng = random.Random(3)
     texts = [" ".join(f"t{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(30))) for _ in range(300)]
     train = [t for i, t in enumerate(texts, 1) if zlib.crc32(str(i).encode()) % 7 != 2]
@@ -56,7 +57,7 @@ def test_scores_match_a_model_of_dictionaries(spark):
     for before in [None, *list(model.n)[:50]]:
         assert sum(model.probability(w, before) for w in model.n) + model.probability(None, before) == pytest.approx(1)
     distinct = len(model.n)
-    for r in score_texts(documents(spark, texts), min_share=0.0).collect():
+    for r in score_texts(documents(spark, texts), min_share=min_share).collect():
         tokens = [*texts[r["doc_id"] - 1].split(), ""]
         assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 7 == 2)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in model.n for t in tokens), model.total)

@@ -4,10 +4,10 @@ Two kinds of rule decide:
 
 - rules on one document: too few words, or too many words in five-word
   passages that the document repeats;
-- the frequency of lines across documents: a line found on more than a given
-  share of a site's documents is furniture of the site (menus, notices).  It
-  is removed from all of them but the first, and a document of which too
-  little is left is rejected.
+- the frequency of lines across documents: a line found on a given number of
+  a site's documents is furniture of the site (menus, notices), however large
+  the site is.  It is removed from all of them but the first, and a document
+  of which too little is left is rejected.
 
 The first document of a site that carries a line keeps it, so that of
 a text copied many times over one site one copy always stays whole.
@@ -77,25 +77,28 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return d.withColumn("n_repeat_words", F.when(F.col("repeats"), _repeated_words(F.col("p"))).otherwise(0).cast("long")).drop("w", "p", "repeats")
 
 
-def judge_documents(docs: DataFrame, max_line_share: float = 0.5, min_line_documents: int = 20, min_left_words: int = 10, min_left_share: float = 0.3) -> DataFrame:
+def judge_documents(docs: DataFrame, min_line_documents: int = 20, min_left_words: int = 10, min_left_share: float = 0.3) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the measures, ``base_failed``
     (the rules on one document), ``kept``, ``removed_words`` and
     ``removed_lines`` (hashes of the lines removed from the document).
 
-    A line is removed when more than ``max_line_share`` of its source's
-    documents, and at least ``min_line_documents``, carry it.  A document is
+    A line is removed when at least ``min_line_documents`` distinct documents
+    of its source carry it.  A document is
     depleted when fewer than ``min_left_words`` words or less than
     ``min_left_share`` of them are left.  A NULL text has no words and fails;
     documents without a source form one source; rows repeated under one id
     count as one document and share its verdict."""
     measured = stored(text_measures(docs), "quality_rules")
     lines = measured.select("doc_id", "source", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
-    by_line = lines.groupBy("source", "hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where(F.col("n") >= min_line_documents)
-    sites = measured.groupBy("source").agg(F.count("*").alias("n_docs")).withColumnRenamed("source", "_source")
-    common = by_line.join(sites, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("n") > max_line_share * F.col("n_docs"))
-    common = stored(common.select("_source", F.col("hash").alias("_hash"), "first_id"), "quality_rules")
+    # Rows bound the number of documents, so only lines on enough rows have their documents counted.
+    often = lines.groupBy("source", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_line_documents)
+    often = stored(often.select(F.col("source").alias("_source"), F.col("hash").alias("_hash")), "quality_rules")
+    same_line = F.col("source").eqNullSafe(F.col("_source")) & (F.col("hash") == F.col("_hash"))
+    common = lines.join(often, same_line).groupBy("_source", "_hash").agg(F.countDistinct("doc_id").alias("n"), F.min("doc_id").alias("first_id"))
+    common = common.where(F.col("n") >= min_line_documents).drop("n")
+    common = stored(common, "quality_rules")
     removed = (
-        lines.join(common, F.col("source").eqNullSafe(F.col("_source")) & (F.col("hash") == F.col("_hash")) & (F.col("doc_id") != F.col("first_id")))
+        lines.join(common, same_line & (F.col("doc_id") != F.col("first_id")))
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_set("hash").alias("removed_lines"))
     )

@@ -53,3 +53,17 @@ def test_copies_on_one_site_leave_one_whole(spark):
     text = "\n".join(sentence(i, 20) for i in range(5))
     kept = keep_good_documents(documents(spark, [text] * 40)).collect()
     assert [(r["doc_id"], r["text"]) for r in kept] == [(1, text)]
+
+
+def test_a_line_on_a_tenth_of_a_large_site_goes(spark):
+    notice = "this notice stands on some of the pages of a large site"
+    texts = [f"{sentence(i, 40)}\n{notice}" if i % 10 == 0 else sentence(i, 40) for i in range(400)]
+    rare = [f"{sentence(i, 40)}\nseen on few pages" for i in range(400, 419)]
+    docs = documents(spark, [*texts, *rare, f"{notice}\nthree words left"])
+    # One more row, but not one more document.
+    docs = docs.unionByName(docs.where("doc_id = 401"))
+    kept = {r["doc_id"]: r["text"] for r in keep_good_documents(docs).collect()}
+    assert kept.keys() == {*range(1, 420)}
+    assert [i for i, t in kept.items() if notice in t] == [1]
+    assert all(kept[i] == t for i, t in enumerate(texts, 1) if notice not in t)
+    assert sum("seen on few pages" in t for t in kept.values()) == 19

@@ -5,15 +5,17 @@ page (a paragraph, a heading, a list entry) is a line with a text-to-tag
 ratio.  The ratios are smoothed with a Gaussian and split into two clusters
 by a threshold.  The dense cluster tells which region of the page holds the
 content; all lines of that region are kept, short ones too, except what its
-markup declares to be something else: menus, adverts, forms, comments.
+markup declares to be something else: menus, adverts, forms, comments.  A
+declaration by a name, or by a form, does not count for an element that holds
+the article itself.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,34 +33,54 @@ BLOCK = frozenset(
 REGION = frozenset("article body div main section table td".split())
 #: Elements that never hold article text.
 OTHER = frozenset(
-    "aside audio button canvas dialog embed footer form head iframe input label math menu nav noscript object script select "
+    "aside audio button canvas dialog embed footer head iframe input label math menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
-#: Words in class, id or role that declare an element to be no article text.
-OTHER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
-    "pagination popup promo promoted recommended related replies respond search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+#: Whole names in class, id or role that declare an element to be no article text.
+OTHER_NAMES = frozenset(
+    "ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
+    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
+    "footer main-menu main-nav main-navigation masthead menu menubar modal nav nav-menu navbar navigation newsletter newsletter-signup "
+    "notice notices page-footer pagination popup promo promoted recommended related related-articles related-posts search search-form "
+    "share share-buttons sharing sidebar site-footer site-header site-nav site-navigation social social-links social-share sponsor "
+    "sponsored subscribe toolbar widget widget-area".split()
 )
+#: Those of readers' comments, which may be articles of their own.
+COMMENT_NAMES = frozenset(
+    "comment comments comment-form comment-list comment-section comments-area comments-section commentlist disqus disqus_thread "
+    "replies respond".split()
+)
+#: Elements whose id names their subject.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+
+
+class Aside(NamedTuple):
+    """An element declared to be no article text by a name or as a form."""
+
+    parent: int
+    region: int
+    in_article: bool
+    is_comments: bool
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and region."""
+    """Collects the lines of a page: text, number of tags, region and aside."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool]] = []  # tag, region around its content, whether it is hidden
+        self.stack: list[tuple[str, int, bool, int]] = []  # tag, region and aside around its content, whether it is hidden
         self.open: Counter[str] = Counter()
         self.regions: list[tuple[int, str]] = [(-1, "")]  # parent and tag
-        self.lines: list[tuple[str, int, int]] = []
+        self.asides: list[Aside] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.tags = 1
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.tags, self.stack[-1][1] if self.stack else 0))
+            _, region, _, aside = self.stack[-1] if self.stack else ("", 0, False, -1)
+            self.lines.append((line, self.tags, region, aside))
             self.tags = 1
         self.text = []
 
@@ -72,16 +94,23 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, region, hidden = self.stack[-1] if self.stack else ("", 0, False)
+        _, region, hidden, aside = self.stack[-1] if self.stack else ("", 0, False, -1)
         if not hidden:
             hidden = tag in OTHER or (tag == "header" and not self.open["article"])
-            if not hidden and attrs and tag not in ("html", "body", "article", "main"):
-                names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-                hidden = any(k == "hidden" for k, _ in attrs) or not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", names.lower()))
+        if not hidden and attrs and tag not in ("html", "body", "article", "main"):
+            hidden = any(k == "hidden" for k, _ in attrs)
+        if not hidden and (attrs or tag == "form") and tag not in ("html", "body", "article", "main"):
+            judged = ("class", "role") if tag in TITLED else ("class", "role", "id")
+            names = {n for k, v in attrs if k in judged for n in (v or "").lower().split()}
+            is_comments = not COMMENT_NAMES.isdisjoint(names)
+            if tag == "form" or is_comments or not OTHER_NAMES.isdisjoint(names):
+                is_comments |= aside >= 0 and self.asides[aside].is_comments
+                self.asides.append(Aside(aside, region, self.open["article"] > 0, is_comments))
+                aside = len(self.asides) - 1
         if tag in REGION:
             self.regions.append((region, tag))
             region = len(self.regions) - 1
-        self.stack.append((tag, region, hidden))
+        self.stack.append((tag, region, hidden, aside))
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,6 +146,46 @@ def dense_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def article_lines(page: PageLines) -> list[tuple[str, int, int, int]]:
+    """The lines of a page outside its asides.  An aside counts as part of the
+    page if it holds the only article, or most of the dense text while no
+    single article stands outside."""
+    if not page.asides:
+        return page.lines
+
+    def around(region: int) -> list[int]:
+        found = []
+        while region >= 0:
+            found.append(region)
+            region = page.regions[region][0]
+        return found
+
+    held: Counter[int] = Counter()
+    outside: set[int] = set()  # outermost articles with text outside all asides
+    with_article: set[int] = set()
+    total = 0
+    for (text, _, region, aside), is_dense in zip(page.lines, dense_lines(np.array([len(x[0]) / x[1] for x in page.lines]))):
+        size = len(text) if is_dense else 0
+        total += size
+        articles = [r for r in around(region) if page.regions[r][1] in ("article", "main")]
+        if aside < 0:
+            outside.update(articles[-1:])
+        while aside >= 0:
+            held[aside] += size
+            # Regions are numbered in page order: a later one is inside the aside.
+            if articles and articles[0] > page.asides[aside].region:
+                with_article.add(aside)
+            aside = page.asides[aside].parent
+    kept = {-1}
+    for i, a in enumerate(page.asides):
+        others = outside.difference(around(a.region))
+        most = 2 * held[i] > total and len(others) != 1
+        only = i in with_article and not (others or a.in_article or a.is_comments)
+        if a.parent in kept and (most or only):
+            kept.add(i)
+    return [x for x in page.lines if x[3] in kept]
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article; empty if it has none.
 
@@ -127,11 +196,12 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    if not page.lines:
+    lines = article_lines(page)
+    if not lines:
         return ""
-    dense = dense_lines(np.array([len(text) / tags for text, tags, _ in page.lines]))
+    dense = dense_lines(np.array([len(text) / tags for text, tags, *_ in lines]))
     held: Counter[int] = Counter()
-    for (text, _, region), is_dense in zip(page.lines, dense):
+    for (text, _, region, _), is_dense in zip(lines, dense):
         while is_dense and region >= 0:
             held[region] += len(text)
             region = page.regions[region][0]
@@ -144,7 +214,7 @@ def main_text(html: str | None) -> str:
     for r in range(best + 1, len(page.regions)):
         if page.regions[r][0] in inside:
             inside.add(r)
-    return " ".join(text for text, _, region in page.lines if region in inside)
+    return " ".join(text for text, _, region, _ in lines if region in inside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Main text of pages built by the test."""
 
+import pytest
+
 from tagscope.llm.html_text import extract_text, main_text
 
 WORDS = "The river rose in the night and by morning the lower fields lay under water again."
@@ -19,6 +21,29 @@ def test_page_without_article_element():
     assert main_text(page) == f"Head {WORDS} {WORDS} End."
 
 
+@pytest.mark.parametrize("names", ["class='has-sidebar'", "class='layout no-sidebar'", "class=widget", "id=search", "class='modal popup'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_element_around_the_article_stays(names, tag):
+    article = f"<{tag}><h1>Head</h1><p>{WORDS}</p><p>{WORDS}</p></{tag}>"
+    page = f"<body><nav><a>Menu</a></nav><div {names}>{article}<div class=ad>Buy</div></div><div class=sidebar><p>{WORDS}</p></div></body>"
+    assert main_text(page) == f"Head {WORDS} {WORDS}"
+
+
+def test_a_form_around_the_whole_page_stays():
+    assert main_text(f"<body><form id=page><div><p>{WORDS}</p><p>{WORDS}</p></div></form></body>") == f"{WORDS} {WORDS}"
+
+
+def test_sections_and_headings_are_not_judged_by_id():
+    sections = "".join(f"<section id='{i}'><h2 id='{i}'>{i}</h2><p>{WORDS}</p></section>" for i in ("related-work", "search-results", "related", "notice"))
+    assert main_text(f"<article>{sections}</article>") == " ".join(f"{i} {WORDS}" for i in ("related-work", "search-results", "related", "notice"))
+
+
+def test_more_comments_than_article():
+    comments = f"<article><p>{WORDS} says a reader.</p></article>" * 20
+    assert main_text(f"<article><p>{WORDS}</p></article><div class=comments>{comments}</div>") == WORDS
+    assert main_text(f"<main><p>{WORDS}</p></main><div id=cookie-notice><p>{WORDS * 9}</p></div>") == WORDS
+
+
 def test_plain_broken_and_empty_pages(spark):
     pages = [None, "", "<p></p>", "only text", "<b><p>open <i>tags", "<article><p>x</p>" + f"<p>{WORDS}</p>" * 5000, "</div></p>x < y &bogus; &lt;"]
     table = spark.createDataFrame([(i, f"u{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")

@@ -21,3 +21,22 @@ def test_edited_and_partial_texts(spark):
     found = scan_licenses(documents(spark, texts)).collect()
     assert [(r["doc_id"], r["license"]) for r in found] == [(1, "MIT")]
     assert 0.8 <= found[0]["containment"] < 1
+
+
+def test_notices_that_resemble_each_other(spark):
+    notice = (
+        "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} License as published by the "
+        "Free Software Foundation{} either version {} of the License, or (at your option) any later version. This {} is distributed "
+        "in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY."
+    )
+    cases = [
+        ("GPL-2.0", "program", "General Public", "2"),
+        ("GPL-3.0", "program", "General Public", "3"),
+        ("AGPL-3.0", "program", "Affero General Public", "3"),
+        ("LGPL-2.1", "library", "Lesser General Public", "2.1"),
+        ("LGPL-3.0", "library", "Lesser General Public", "3"),
+        ("LGPL-3.0", "program", "Lesser General Public", "3"),
+    ]
+    texts = [f"{sentence(i, 50)} {notice.format(what, ';', name, ';', version, what)}" for i, (_, what, name, version) in enumerate(cases)]
+    found = {(r["doc_id"], r["license"]) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {(i, case[0]) for i, case in enumerate(cases, 1)}

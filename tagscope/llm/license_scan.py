@@ -15,7 +15,7 @@ then 2/3 at least, and 16 bands of two values find it with a probability of
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +72,7 @@ class LicenseIndex:
     def __init__(self, texts: dict[str, list[str]]) -> None:
         self.names: list[str] = []
         self.parts: list[np.ndarray] = []
+        self.counts: list[Counter[int]] = []
         self.bands: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for name, versions in texts.items():
             for text in versions:
@@ -83,9 +84,19 @@ class LicenseIndex:
                     self.bands[length][value].add(len(self.parts))
                 self.names.append(name)
                 self.parts.append(np.unique(found))
+                self.counts.append(Counter(found.tolist()))
         self.all = np.unique(np.concatenate(self.parts))
         self.values = {n: np.array(sorted(b), dtype=np.uint64) for n, b in self.bands.items()}
 
+    def first_copy(self, part: int, found: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The places in ``near`` before shingles occur more often than in the licence."""
+        left = self.counts[part].copy()
+        for i, value in enumerate(found[near].tolist()):
+            left[value] -= 1
+            if left[value] < 0:
+                return near[:i]
+        return near
+
     def scan(self, found: np.ndarray, min_containment: float) -> list[tuple[str, float, int, int]]:
         """Licence, containment, first and last word of each passage."""
         # Equal minima imply a common shingle, so a text without any has no match.
@@ -105,11 +116,19 @@ class LicenseIndex:
             own, end = self.parts[part], -1
             at = np.flatnonzero(np.isin(found, own))
             for start in sorted(starts):
+                if start <= end:
+                    continue  # inside the passage before
                 near = at[(at > max(end, start - len(own) - SHINGLE)) & (at < start + 2 * len(own) + SHINGLE)]
                 if not len(near):
                     continue
                 share = len(np.unique(found[near])) / len(own)
                 if share >= min_containment:
+                    # Copies in a row are passages of their own if each holds enough.
+                    copy = self.first_copy(part, found, near)
+                    rest = at[(at > copy[-1]) & (at < copy[-1] + 2 * len(own) + SHINGLE)]
+                    shares = [len(np.unique(found[x])) / len(own) for x in (copy, rest)]
+                    if min(shares) >= min_containment:
+                        near, share = copy, shares[0]
                     end = int(near[-1])
                     matches.append((self.names[part], share, int(near[0]), end + SHINGLE - 1))
         # Wordings that differ in a version number resemble each other: the closest one counts.

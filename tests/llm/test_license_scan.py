@@ -40,3 +40,10 @@ def test_notices_that_resemble_each_other(spark):
     texts = [f"{sentence(i, 50)} {notice.format(what, ';', name, ';', version, what)}" for i, (_, what, name, version) in enumerate(cases)]
     found = {(r["doc_id"], r["license"]) for r in scan_licenses(documents(spark, texts)).collect()}
     assert found == {(i, case[0]) for i, case in enumerate(cases, 1)}
+
+
+def test_copies_in_a_row_are_passages_of_their_own(spark):
+    texts = [f"{sentence(1, 9)} {' '.join([t] * 3)} {sentence(2, 9)}" for t in ("Licensed under the MIT License.", LICENSE_TEXTS["BSD"][0])]
+    found = [(r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in scan_licenses(documents(spark, texts)).collect()]
+    n = len(LICENSE_TEXTS["BSD"][0].replace("/", " ").split())
+    assert found == [(1, "MIT", 1, 9 + 5 * i) for i in range(3)] + [(2, "BSD", 1, 9 + n * i) for i in range(3)]

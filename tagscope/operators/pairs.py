@@ -70,3 +70,20 @@ def block_pairs(
     for p in payload_cols:
         out.append(F.when(first, F.col(f"_2{p}")).otherwise(F.col(f"_1{p}")).alias(f"{p}_b"))
     return joined.select(*out)
+
+
+def pairs_within(
+    rows: DataFrame,
+    group_cols: tuple[str, ...] | list[str],
+    item_col: str,
+    payload_cols: tuple[str, ...] | list[str] = (),
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """``block_pairs`` for rows that carry no blocks yet: one row per (group,
+    item), with groups of any size.  Sizes are counted and joined back, a
+    join that adaptive execution splits for a heavy group."""
+    g = list(group_cols)
+    sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    dealt = rows.join(sizes, g).withColumn("_nb", blocks_needed(F.col("_k"), block_size))
+    dealt = dealt.withColumn("_blk", F.pmod(F.xxhash64(item_col), F.col("_nb").cast("bigint")).cast("int"))
+    return block_pairs(dealt, g, item_col, payload_cols, "_nb", "_blk")

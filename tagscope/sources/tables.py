@@ -83,6 +83,11 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_observations(spark, table_path(root, "profile_tag_ip"))
 
 
+def history(spark: SparkSession, root: str) -> DataFrame:
+    """Archived observations; their weights and arrival times are NULL."""
+    return read_observations(spark, table_path(root, "profile_tag_history"))
+
+
 def points(spark: SparkSession, root: str) -> DataFrame:
     return read_points(spark, table_path(root, "tag_points"))
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("profile_tag_ip", "tag_points", "subject_items", "index_documents")
+TABLES = ("profile_tag_ip", "tag_points", "subject_items", "index_documents", "profile_tag_history")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,7 @@ failing the job.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,26 @@ def normalize_day(dt: Column | str) -> Column:
     return F.when(dt.rlike(DAY_TEXT), dt.try_cast("date"))
 
 
+def may_normalize_between(dt: Column | str, start: str, end: str) -> Column:
+    """A test that every text normalising to a day in ``[start, end]`` passes,
+    made of text prefixes only.  The scan can evaluate it on file statistics
+    and on partition names, so other days aren't read; the exact test is
+    still needed after it."""
+    first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    if first == last:
+        prefixes = {f"{first.year:04d}-{m}-{d}" for m in _spellings(first.month) for d in _spellings(first.day)}
+    else:
+        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+        prefixes = {f"{n // 12:04d}-{m}-" for n in months for m in _spellings(n % 12 + 1)}
+    dt = _col(dt)
+    return functools.reduce(Column.__or__, (dt.startswith(p) for p in sorted(prefixes)), F.lit(False))
+
+
+def _spellings(n: int) -> set[str]:
+    """A month or day with and without its leading zero."""
+    return {str(n), f"{n:02d}"}
+
+
 def is_exact_day_text(dt: Column | str) -> Column:
     """True when ``dt`` is written exactly ``yyyy-MM-dd`` and is a valid date."""
     dt = _col(dt)

@@ -44,3 +44,22 @@ def score_document(ip: Column, score: Column, tag_time: Column, tag_list: Column
     tags = F.map_filter(tag_points, lambda k, v: ~k.isin(*DOCUMENT_FIXED_KEYS))
     tags = F.transform_values(tags, lambda k, v: v.cast("variant"))
     return F.to_json(F.map_concat(fixed, tags))
+
+
+def document_fields(doc: Column | str) -> Column:
+    """The fields of a JSON object as a sorted array of ``key, value``, the
+    value as canonical JSON text, so that two documents with equal content
+    have equal fields: key order, white space and escapes don't matter, and
+    ``1``, ``1.0`` and ``1e0`` are one number.  NULL when the text is no
+    JSON object.  Inside nested values, exponents are kept apart."""
+    fields = F.map_entries(F.try_variant_get(F.try_parse_json(_col(doc)), "$", "map<string,variant>"))
+
+    def canonical(v: Column) -> Column:
+        # Only numbers written with an exponent are doubles; as decimals they
+        # print like all others.
+        number = F.try_variant_get(v, "$", "decimal(38,18)")
+        exact = number.cast("double") == F.try_variant_get(v, "$", "double")
+        text = F.when(exact, F.to_json(number.cast("variant")))
+        return F.when(F.schema_of_variant(v) == "DOUBLE", F.coalesce(text, F.to_json(v))).otherwise(F.to_json(v))
+
+    return F.array_sort(F.transform(fields, lambda e: F.struct(e["key"].alias("key"), canonical(e["value"]).alias("value"))))

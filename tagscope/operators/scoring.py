@@ -75,6 +75,86 @@ def score_sums(scored_rows: DataFrame, key: str = "ipid") -> DataFrame:
     )
 
 
+def score_totals(
+    obs: DataFrame,
+    points: DataFrame,
+    *,
+    min_entries: int = 5,
+    ip_policy: str = "rfc1918",
+    group_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """``group_keys..., ip, score`` as ``score_observations`` gives them, for
+    reports that need no tags: two hash aggregates, no arrays."""
+    rows = filter_public_ips(usable_entries(obs), "ipid", ip_policy)
+    rows = lookup_tag_points(rows.select(*group_keys, "ipid", "tagid", "tagweight"), points).distinct()
+    return (
+        rows.groupBy(*group_keys, F.col("ipid").alias("ip"))
+        .agg(F.sum(F.col("points").cast("bigint")).alias("score"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(min_entries))
+        .drop("_n")
+    )
+
+
+def corrected_scores(rows: DataFrame, points: DataFrame, *, day_col: str, min_entries: int = 5, ip_policy: str = "rfc1918") -> DataFrame:
+    """Scores that change when late rows are added: ``day_col, ip, old_score,
+    score, tag_list, tag_points``.
+
+    ``rows`` are observations with a flag ``early``: whether the row was
+    there when the day was first scored.  ``old_score`` is the score of the
+    early rows alone, NULL when they do not pass the gate.  Only address-days
+    with a late row are looked at, so the work follows the late rows, not the
+    table; of those, the ones whose late rows merely repeat entries drop out."""
+    rows = filter_public_ips(usable_entries(rows), "ipid", ip_policy).select(day_col, "ipid", "tagid", "tagweight", "early")
+    late = rows.where(~F.col("early")).select(day_col, "ipid").distinct()
+    entries = rows.join(late, [day_col, "ipid"], "left_semi").groupBy(day_col, "ipid", "tagid", "tagweight").agg(F.max("early").alias("early"))
+    e = F.col("_e")
+
+    def score(entries: Column) -> Column:
+        return F.aggregate(entries, F.lit(0).cast("bigint"), lambda acc, x: acc + x["points"].cast("bigint"))
+
+    first = F.filter(e, lambda x: x["early"])
+    return (
+        lookup_tag_points(entries, points)
+        .groupBy(day_col, "ipid")
+        .agg(F.collect_list(F.struct("tagid", "tagweight", "points", "early")).alias("_e"))
+        .where((F.size(e) >= F.lit(min_entries)) & F.exists(e, lambda x: ~x["early"]))
+        .select(
+            day_col,
+            F.col("ipid").alias("ip"),
+            F.when(F.size(first) >= F.lit(min_entries), score(first)).alias("old_score"),
+            score(e).alias("score"),
+            render_tag_list(F.transform(e, lambda x: encode_entry(x["tagid"], x["tagweight"]))).alias("tag_list"),
+            _entry_points_map(e).alias("tag_points"),
+        )
+    )
+
+
+def network_totals(scores: DataFrame, day_col: str = "tag_time") -> DataFrame:
+    """Rolls ``day_col, ip, score`` up to the address blocks of 8, 16 and 24
+    bits: ``day_col, network, n_ips, score_sum, mean_score, max_score``.
+
+    Scores are summed per 24-bit block first; only these sums take part in
+    the grouping sets of the wider blocks."""
+    octets = F.split("ip", r"\.")
+    o = [F.get(octets, i).cast("int").alias(f"_o{i}") for i in range(3)]
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.max("score").alias("m")]
+    blocks = scores.groupBy(day_col, *o).agg(*sums)
+    levels = [[day_col, *(f"_o{i}" for i in range(k))] for k in (1, 2, 3)]
+    rolled = blocks.groupingSets(levels, day_col, "_o0", "_o1", "_o2").agg(
+        F.sum("n").alias("n_ips"), F.sum("s").alias("score_sum"), F.max("m").alias("max_score")
+    )
+    parts = [F.coalesce(F.col(f"_o{i}"), F.lit(0)) for i in range(3)]
+    bits = F.when(F.col("_o1").isNull(), "0/8").when(F.col("_o2").isNull(), "0/16").otherwise("0/24")
+    return rolled.select(
+        day_col,
+        F.concat_ws(".", *parts, bits).alias("network"),
+        "n_ips",
+        "score_sum",
+        (F.col("score_sum") / F.col("n_ips")).alias("mean_score"),
+        "max_score",
+    )
+
+
 def tag_points_map(scored_rows: DataFrame, key: str = "ipid") -> DataFrame:
     """Per address: ``tag_points``, one key per distinct trimmed tag."""
     return (

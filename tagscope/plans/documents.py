@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.functions.documents import REQUIRED_FIELDS, is_json_object, score_document
-from tagscope.plans.scoring import DEFAULT_SCORING_DAY, ip_scores
+from tagscope.functions.documents import REQUIRED_FIELDS, document_fields, is_json_object, score_document
+from tagscope.plans.scoring import DEFAULT_RANGE_END, DEFAULT_RANGE_START, DEFAULT_SCORING_DAY, ip_scores, score_days
 from tagscope.session import run_folder
 from tagscope.sinks.index import DEFAULT_BATCH_SIZE, FileBulkTransport, deliver, index_actions, read_delivered
 from tagscope.sinks.json_lines import write_json_lines
 from tagscope.sinks.tables import replace_table
-from tagscope.sources.tables import index_documents
+from tagscope.sources.tables import index_documents, observations, points
 
 DEFAULT_INDEX = "ip_tag"
 
@@ -132,6 +132,29 @@ def index_upsert_state(spark: SparkSession, root: str) -> DataFrame:
     return upsert_state(index_documents(spark, root))
 
 
+def audit_index(indexed: DataFrame, expected: DataFrame) -> DataFrame:
+    """``id, problem, indexed_doc`` where the index (``id, doc``) and the
+    expected documents (``id, doc``) disagree: ``missing`` from the index,
+    ``orphan`` without an expected document, or ``outdated``, the two
+    differing in some field.  Texts are parsed only where both sides have the
+    ID and the texts differ."""
+    both = indexed.select("id", F.col("doc").alias("indexed_doc")).join(expected.select("id", "doc"), "id", "full")
+    there, wanted = F.col("indexed_doc"), F.col("doc")
+    problem = (
+        F.when(there.isNull(), "missing")
+        .when(wanted.isNull(), "orphan")
+        .when((there != wanted) & ~document_fields(there).eqNullSafe(document_fields(wanted)), "outdated")
+    )
+    return both.select("id", problem.alias("problem"), "indexed_doc").where(F.col("problem").isNotNull())
+
+
+def index_score_audit(spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END) -> DataFrame:
+    """Where the search index and the scores of all days from ``start`` to
+    ``end`` disagree."""
+    scores = score_days(observations(spark, root), points(spark, root), start, end)
+    return audit_index(index_upsert_state(spark, root), score_documents(scores))
+
+
 def document_problems(docs: DataFrame) -> DataFrame:
     """Rows with problems: null_doc, not_json, missing_field, id_mismatch."""
     doc = F.col("doc")

@@ -229,6 +229,27 @@ FROM p JOIN tp ON p.dt = tp.dt AND p.ipid = tp.ipid
 GROUP BY p.dt, p.ipid HAVING COUNT(*) >= 5
 """
 
+# Scores that change once the rows arriving two days after their day began
+# or later are added.
+IP_SCORE_CORRECTIONS_SQL = f"""
+WITH everything AS ({DAILY_IP_SCORES_BACKFILL_SQL}), first_run AS (
+  {DAILY_IP_SCORES_BACKFILL_SQL.replace("AND tagid IS NOT NULL", "AND tagid IS NOT NULL AND epoch_us(ingest_ts) < epoch_us(CAST(TRY_CAST(dt AS DATE) AS TIMESTAMP) + INTERVAL 2 DAY)")}
+)
+SELECT a.tag_time, a.ip, f.score AS old_score, a.score, a.tag_list
+FROM everything a LEFT JOIN first_run f ON f.tag_time = a.tag_time AND f.ip = a.ip
+WHERE f.tag_list IS DISTINCT FROM a.tag_list
+"""
+
+NETWORK_SCORES_SQL = f"""
+WITH s AS (SELECT tag_time, score, string_split(ip, '.') AS o FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b), n AS (
+  SELECT tag_time, score, CAST(o[1] AS INT) || '.0.0.0/8' AS network FROM s
+  UNION ALL SELECT tag_time, score, CAST(o[1] AS INT) || '.' || CAST(o[2] AS INT) || '.0.0/16' FROM s
+  UNION ALL SELECT tag_time, score, CAST(o[1] AS INT) || '.' || CAST(o[2] AS INT) || '.' || CAST(o[3] AS INT) || '.0/24' FROM s
+)
+SELECT tag_time, network, COUNT(*) AS n_ips, CAST(SUM(score) AS BIGINT) AS score_sum, AVG(score) AS mean_score, MAX(score) AS max_score
+FROM n GROUP BY tag_time, network
+"""
+
 IP_SCORE_DAILY_TREND_SQL = f"""
 WITH s AS (SELECT ip, tag_time, score FROM ({DAILY_IP_SCORES_BACKFILL_SQL}) b)
 SELECT ip, tag_time, score,

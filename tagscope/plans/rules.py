@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tagscope.functions.days import check_day_text, normalize_day
+from tagscope.functions.days import check_day_text, may_normalize_between, normalize_day
 from tagscope.operators import rules as R
-from tagscope.sinks.tables import replace_days
+from tagscope.sinks.tables import read_days, replace_days
 from tagscope.sources.slices import slice_normalized_day
 from tagscope.sources.tables import observations, subject_items
 
@@ -22,6 +23,10 @@ from tagscope.sources.tables import observations, subject_items
 DEFAULT_RULES_DAY = "2020-06-01"
 DEFAULT_RANGE_START = "2020-05-25"
 DEFAULT_RANGE_END = "2020-06-10"
+# Rules of many days, one partition per day.
+DAILY_RULE_SCHEMA = (
+    "day DATE, item_a STRING, item_b STRING, n_a BIGINT, n_b BIGINT, n_ab BIGINT, support DOUBLE, conf_a_b DOUBLE, conf_b_a DOUBLE"
+)
 
 
 def tag_transactions(obs: DataFrame, day: str) -> DataFrame:
@@ -31,6 +36,8 @@ def tag_transactions(obs: DataFrame, day: str) -> DataFrame:
 
 def tag_transactions_by_day(obs: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """``day, subject, item`` for every normalised day in ``[start, end]``."""
+    if start and end:
+        obs = obs.where(may_normalize_between("dt", check_day_text(start), check_day_text(end)))
     df = obs.withColumn("day", normalize_day("dt")).where(F.col("day").isNotNull())
     if start:
         df = df.where(F.col("day") >= F.lit(check_day_text(start)).cast("date"))
@@ -117,6 +124,7 @@ def association_rules_by_day(
     resumes after a stop (see ``backfill_rules_by_day``)."""
     if output:
         backfill_rules_by_day(spark, root, output, start, end, min_support=min_support, min_confidence=min_confidence)
+        return read_days(spark, output, StructType.fromDDL(DAILY_RULE_SCHEMA), "day", start, end)
     tx = tag_transactions_by_day(observations(spark, root), start, end)
     return R.mine_rules(tx, min_support, min_confidence, "distinct", keys=("day",))
 

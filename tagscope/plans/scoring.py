@@ -13,10 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagscope.functions.days import check_day_text, is_exact_day_text
-from tagscope.operators.scoring import lookup_tag_points, score_observations, score_sums, tag_points_map
+from tagscope.functions.days import arrived_before_cutoff, check_day_text, is_exact_day_text
+from tagscope.operators.scoring import (
+    corrected_scores,
+    lookup_tag_points,
+    network_totals,
+    score_observations,
+    score_sums,
+    score_totals,
+    tag_points_map,
+)
 from tagscope.operators.profiles import tag_list_texts, usable_entries
-from tagscope.sinks.tables import replace_days
+from tagscope.session import stored
+from tagscope.sinks.tables import read_days, replace_days, upsert_rows
 from tagscope.sources.slices import slice_day
 from tagscope.sources.tables import observations, points
 
@@ -113,6 +122,16 @@ GROUP BY p.ipid HAVING COUNT(*) >= 5
 """
 
 
+def _exact_days(obs: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Rows whose ``dt`` is written exactly ``yyyy-MM-dd`` within ``[start, end]``."""
+    rows = obs.where(is_exact_day_text("dt"))
+    if start:
+        rows = rows.where(F.col("dt") >= F.lit(check_day_text(start)))
+    if end:
+        rows = rows.where(F.col("dt") <= F.lit(check_day_text(end)))
+    return rows
+
+
 def score_days(
     obs: DataFrame,
     pts: DataFrame,
@@ -127,11 +146,7 @@ def score_days(
     is written exactly ``yyyy-MM-dd`` within ``[start, end]`` (or in
     ``days``).  One aggregation keyed by ``(dt, ip)``; entries never carry
     over between days."""
-    rows = obs.where(is_exact_day_text("dt"))
-    if start:
-        rows = rows.where(F.col("dt") >= F.lit(check_day_text(start)))
-    if end:
-        rows = rows.where(F.col("dt") <= F.lit(check_day_text(end)))
+    rows = _exact_days(obs, start, end)
     if days is not None:
         rows = rows.where(F.col("dt").isin([check_day_text(d) for d in days]))
     scored = score_observations(rows, pts, min_entries=min_entries, ip_policy=ip_policy, group_keys=("dt",))
@@ -149,9 +164,11 @@ def daily_ip_scores_backfill(
     """Scores of every day in ``[start, end]``.  With ``output``, writes one
     partition per ``tag_time`` and resumes after a stop: see
     ``backfill_ip_scores``."""
+    scores = score_days(observations(spark, root), points(spark, root), start, end)
     if output:
         backfill_ip_scores(spark, root, output, start, end, days_per_job=days_per_job)
-    return score_days(observations(spark, root), points(spark, root), start, end)
+        return read_days(spark, output, scores.schema, "tag_time", start, end)
+    return scores
 
 
 def backfill_ip_scores(
@@ -190,15 +207,57 @@ def backfill_ip_scores(
     return written
 
 
-def _backfill_rows(spark: SparkSession, root: str, start: str | None, end: str | None) -> DataFrame:
-    return score_days(observations(spark, root), points(spark, root), start, end)
+def _daily_scores(spark: SparkSession, root: str, start: str | None, end: str | None) -> DataFrame:
+    """``tag_time, ip, score`` of every day in ``[start, end]``."""
+    rows = _exact_days(observations(spark, root), start, end)
+    return score_totals(rows, points(spark, root), group_keys=("dt",)).withColumnRenamed("dt", "tag_time")
+
+
+def network_scores(spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END) -> DataFrame:
+    """Each day's scores rolled up to the networks of 8, 16 and 24 bits."""
+    return network_totals(_daily_scores(spark, root, start, end))
+
+
+def ip_score_corrections(
+    spark: SparkSession,
+    root: str,
+    start: str = DEFAULT_RANGE_START,
+    end: str = DEFAULT_RANGE_END,
+    days_after: int = 2,
+    table: str | None = None,
+    transport=None,
+    index: str = "ip_tag",
+) -> DataFrame:
+    """Scores that late arrivals change: ``tag_time, ip, old_score, score,
+    tag_list``, where a day was first scored ``days_after`` days after it
+    began.
+
+    With ``table``, a score table as ``daily_ip_scores_backfill`` writes it,
+    the rows that it does not hold yet are sent to ``index`` under their
+    document IDs (when ``transport`` is given) and then put into the table.
+    A rerun finds nothing left to send or to change; a run stopped between
+    the two steps sends the same IDs again, which overwrites."""
+    rows = _exact_days(observations(spark, root), start, end)
+    early = F.coalesce(arrived_before_cutoff("ingest_ts", F.col("dt").cast("date"), days_after), F.lit(False))
+    found = corrected_scores(rows.withColumn("early", early), points(spark, root), day_col="dt").withColumnRenamed("dt", "tag_time")
+    if table:
+        from tagscope.plans.documents import score_documents
+        from tagscope.sinks.index import deliver, index_actions
+
+        found = stored(found, "score_corrections")
+        old = spark.read.parquet(table).select(F.col("tag_time").cast("string"), "ip", "score", "tag_list")
+        new = stored(found.join(old, ["tag_time", "ip", "score", "tag_list"], "left_anti").drop("old_score"), "score_corrections")
+        if transport is not None:
+            deliver(index_actions(score_documents(new), index), transport)
+        upsert_rows(new, table, "tag_time", ["ip"])
+    return found.drop("tag_points")
 
 
 def ip_score_daily_trend(spark: SparkSession, root: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END) -> DataFrame:
     """Each address's score per scored day next to its previous scored day.
     The window is keyed by address, so it holds one row per scored day."""
     w = Window.partitionBy("ip").orderBy("tag_time")
-    s = _backfill_rows(spark, root, start, end).select("ip", "tag_time", "score")
+    s = _daily_scores(spark, root, start, end).select("ip", "tag_time", "score")
     return s.select(
         "ip",
         "tag_time",
@@ -215,7 +274,7 @@ def score_distribution_daily(
 ) -> DataFrame:
     """Histogram of scores per day in buckets of ``width``, with the share of
     the day's scores at or below each bucket's upper end."""
-    s = _backfill_rows(spark, root, start, end)
+    s = _daily_scores(spark, root, start, end)
     hist = s.groupBy("tag_time", (F.floor(F.col("score") / F.lit(width)) * F.lit(width)).cast("bigint").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n_ips")
     )
@@ -234,7 +293,7 @@ def top_ips_by_score_daily(
     ``row_number() <= k`` is planned with a partial window group limit before
     the shuffle, so each task ships at most ``k`` rows per day."""
     w = Window.partitionBy("tag_time").orderBy(F.col("score").desc(), F.col("ip").asc())
-    s = _backfill_rows(spark, root, start, end).select("tag_time", "ip", "score")
+    s = _daily_scores(spark, root, start, end).select("tag_time", "ip", "score")
     return (
         s.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
@@ -257,7 +316,7 @@ def approx_score_quantiles_daily(
     small histogram give each value's exact rank.  The value whose rank is
     nearest the target is reported; if equal scores leave none within
     ``RANK_TOLERANCE``, the least value that reaches the target."""
-    s = _backfill_rows(spark, root, start, end)
+    s = _daily_scores(spark, root, start, end)
     day = Window.partitionBy("tag_time")
     hist = s.groupBy("tag_time", "score").agg(F.count(F.lit(1)).alias("n"))
     hist = hist.withColumn("rank", F.sum("n").over(day.orderBy("score"))).withColumn("all", F.sum("n").over(day))
@@ -282,7 +341,7 @@ def score_anomalies(
     Sums and sums of squares over the address's days are taken once; each
     row subtracts its own score, so no per-row list of other days is built.
     Integer sums keep the variance numerator exact."""
-    s = _backfill_rows(spark, root, start, end).select("ip", "tag_time", "score")
+    s = _daily_scores(spark, root, start, end).select("ip", "tag_time", "score")
     w = Window.partitionBy("ip")
     x = F.col("score")
     n_o = F.count(F.lit(1)).over(w) - 1

@@ -7,22 +7,23 @@ any rejected item fails the task, so the job fails rather than silently
 dropping documents.  Spark may retry a task, so delivery is at least once:
 actions with an ID are idempotent upserts, actions without one are not.
 
-Transports must be picklable and importable on the workers.  Two are
-provided: ``FileBulkTransport`` writes each batch as a JSON-lines file with
-a deterministic name (a retried task overwrites its own batches), and
-``HttpBulkTransport`` posts the standard newline-delimited bulk body.
+Two transports are provided: ``FileBulkTransport`` writes JSON-lines files
+through Spark's own commit protocol, and ``HttpBulkTransport`` posts the
+standard newline-delimited bulk body.  Transports that send from the workers
+must be picklable and importable there.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.request
+import uuid
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagscope.functions.documents import is_json_object
 from tagscope.session import ship_package
 
 ACTION_SCHEMA = "index STRING, doc_type STRING, id STRING, doc STRING"
@@ -34,39 +35,40 @@ class RejectedItemError(RuntimeError):
 
 
 class FileBulkTransport:
-    """Writes each batch to ``<folder>/part-<label><partition>-<batch>.jsonl``.
+    """Collects the actions as JSON lines, for a loader to pick up:
+    ``<folder>/batch=<label>/part-*.json``, one file per request, one action
+    ``{"index", "doc_type", "id", "doc"}`` per line.
 
-    One line per action: ``{"index", "doc_type", "id", "doc"}``.  Rejects an
-    item whose ``doc`` is not valid JSON, as an index would."""
+    Spark writes the files, on any file system that the executors share, and
+    they appear together when the job commits.  A retried task leaves no
+    second copy, and a delivery repeated under one ``label`` replaces the
+    earlier one.  An item whose ``doc`` is not a JSON object is rejected, as
+    an index would."""
 
     def __init__(self, folder: str, label: str = ""):
         self.folder = folder
         self.label = label
 
     def labelled(self, label: str) -> "FileBulkTransport":
-        """The same folder with batch files named after ``label`` too, for
-        callers (such as one micro-batch of a stream) that deliver several
-        independent jobs into one folder."""
+        """The same folder with a batch named ``label``, for callers (such as
+        one micro-batch of a stream) that may have to repeat a delivery."""
         return FileBulkTransport(self.folder, label)
 
-    def send(self, partition: int, batch_no: int, actions: list[dict]) -> list[dict]:
-        statuses = []
-        for a in actions:
-            try:
-                ok = isinstance(json.loads(a["doc"]), dict)
-            except (TypeError, ValueError):
-                ok = False
-            statuses.append({"id": a.get("id"), "ok": ok})
-        if all(s["ok"] for s in statuses):
-            path = _local_path(self.folder)
-            os.makedirs(path, exist_ok=True)
-            name = os.path.join(path, f"part-{self.label}{partition:05d}-{batch_no:06d}.jsonl")
-            tmp = name + ".tmp"
-            with open(tmp, "w", encoding="utf-8") as f:
-                for a in actions:
-                    f.write(json.dumps(a, ensure_ascii=False) + "\n")
-            os.replace(tmp, name)
-        return statuses
+    def write(self, actions: DataFrame, batch_size: int) -> int:
+        """Writes every action, at most ``batch_size`` to a file, and returns
+        their number."""
+        label = self.label or uuid.uuid4().hex
+        rejected = F.raise_error(F.concat(F.lit("RejectedItemError: not a JSON object, id "), F.coalesce("id", F.lit("none"))))
+        checked = actions.withColumn("doc", F.when(is_json_object("doc"), F.col("doc")).otherwise(rejected.cast("string")))
+        (
+            checked.withColumn("batch", F.lit(label))
+            .write.partitionBy("batch")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", batch_size)
+            .json(self.folder)
+        )
+        return _read_batches(actions.sparkSession, self.folder).where(F.col("batch") == F.lit(label)).count()
 
 
 class HttpBulkTransport:
@@ -94,10 +96,6 @@ class HttpBulkTransport:
         return [{"id": it.get("index", {}).get("_id"), "ok": 200 <= it.get("index", {}).get("status", 500) < 300} for it in items]
 
 
-def _local_path(folder: str) -> str:
-    return folder[len("file:") :] if folder.startswith("file:") else folder
-
-
 def index_actions(docs: DataFrame, index: str, doc_type: str = "_doc", id_col: str | None = "id", doc_col: str = "doc") -> DataFrame:
     """``index, doc_type, id, doc`` actions; ``id`` is NULL where the index
     should generate one."""
@@ -120,11 +118,14 @@ def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE)
     """Sends every action through ``transport`` from the executors and returns
     how many were accepted.
 
-    Runs as ``mapInPandas`` over Arrow batches: each task streams its
+    A transport with a ``write`` method takes the actions as a DataFrame.  For
+    one with ``send``, delivery runs as ``mapInPandas`` over Arrow batches: each task streams its
     partition, cuts it into requests of at most ``batch_size`` actions and
     reports one status row per request; only the total reaches the driver."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
+    if hasattr(transport, "write"):
+        return transport.write(actions.select("index", "doc_type", "id", "doc"), batch_size)
     ship_package(actions.sparkSession)
 
     def send_partition(frames):
@@ -152,6 +153,21 @@ def deliver(actions: DataFrame, transport, batch_size: int = DEFAULT_BATCH_SIZE)
     return int(total or 0)
 
 
+def _read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"{ACTION_SCHEMA}, batch STRING").json(folder)
+
+
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """The actions a ``FileBulkTransport`` received."""
-    return spark.read.schema(ACTION_SCHEMA).json(folder)
+    return _read_batches(spark, folder).drop("batch")
+
+
+def with_repeatable_ids(docs: DataFrame, batch: str) -> DataFrame:
+    """``docs`` (``doc`` and others) with a generated ``id`` each.
+
+    The same rows delivered again as the same ``batch`` get the same IDs, so
+    a repeated delivery overwrites instead of adding documents.  Equal texts
+    are numbered, so each row is a document of its own."""
+    text = F.md5("doc")
+    number = F.row_number().over(Window.partitionBy("_text").orderBy("_text"))
+    return docs.withColumn("_text", text).withColumn("id", F.concat_ws("-", F.lit(batch), "_text", number)).drop("_text")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.functions.days import check_day_text, normalize_day, today_text
+from tagscope.functions.days import check_day_text, may_normalize_between, normalize_day, today_text
 
 
 def slice_day(obs: DataFrame, day: str | None = None, dt_col: str = "dt") -> DataFrame:
@@ -21,9 +21,10 @@ def slice_day(obs: DataFrame, day: str | None = None, dt_col: str = "dt") -> Dat
 
 
 def slice_normalized_day(obs: DataFrame, day: str, dt_col: str = "dt") -> DataFrame:
-    """Rows whose ``dt`` normalises to ``day``; junk never matches nor fails."""
+    """Rows whose ``dt`` normalises to ``day``; junk never matches nor fails.
+    The possible spellings of the day are tested in the scan."""
     day = check_day_text(day)
-    return obs.where(normalize_day(dt_col) == F.lit(day).cast("date"))
+    return obs.where(may_normalize_between(dt_col, day, day) & (normalize_day(dt_col) == F.lit(day).cast("date")))
 
 
 def slice_date_range(obs: DataFrame, start: str, end: str, dt_col: str = "dt") -> DataFrame:

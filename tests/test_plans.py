@@ -2,6 +2,7 @@
 cartesian products, map-side limits."""
 
 from tagscope.plans import rules, scoring
+from tagscope.sources.slices import slice_normalized_day
 from tagscope.sources.tables import observations, table_path
 
 from .conftest import data_dir
@@ -64,3 +65,16 @@ def test_entries_are_deduplicated_before_collecting(spark):
     # Map-side dedupe, a shuffle on the whole entry, then one on the address.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(ipid#" in plan and "partial_collect_list" in plan
+
+
+def test_spellings_of_a_day_are_tested_in_the_scan(spark):
+    obs = observations(spark, data_dir("sf0.001"))
+    for df in (slice_normalized_day(obs, "2020-06-01"), rules.tag_transactions_by_day(obs, "2020-05-25", "2020-06-10")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "StringStartsWith(dt,2020-06-" in plan.split("PushedFilters")[1]
+
+
+def test_score_reports_collect_no_arrays(spark):
+    root = data_dir("sf0.001")
+    for job in (scoring.top_ips_by_score_daily, scoring.ip_score_daily_trend, scoring.score_anomalies, scoring.network_scores):
+        assert "collect_" not in planned(job(spark, root))

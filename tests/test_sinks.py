@@ -8,7 +8,7 @@ import pytest
 
 from tagscope.plans.scoring import backfill_ip_scores, ip_scores
 from tagscope.plans.documents import ip_score_documents
-from tagscope.sinks.index import FileBulkTransport, RejectedItemError, deliver, index_actions, read_delivered
+from tagscope.sinks.index import FileBulkTransport, RejectedItemError, deliver, index_actions, read_delivered, with_repeatable_ids
 from tagscope.sinks.tables import replace_days, write_partitions
 
 from .conftest import data_dir
@@ -17,7 +17,7 @@ DOCS = [("k1", '{"ip":"8.8.8.8","sorce":43}'), ("k2", '{"ip":"9.9.9.9","sorce":3
 
 
 def batch_files(folder):
-    return sorted(glob.glob(os.path.join(folder, "*.jsonl")))
+    return sorted(glob.glob(os.path.join(folder, "*", "*.json")))
 
 
 def test_bulk_actions_with_and_without_ids(spark, scratch):
@@ -46,6 +46,37 @@ def test_empty_partitions_send_nothing(spark, scratch):
     assert len(batch_files(folder)) == 1
 
 
+def test_a_repeated_delivery_replaces_its_batch(spark, scratch):
+    docs = spark.createDataFrame([*DOCS, DOCS[2]], "id STRING, doc STRING")
+    named = [with_repeatable_ids(docs.repartition(n), "new7") for n in (1, 3)]
+    ids = [sorted(r.id for r in d.collect()) for d in named]
+    assert ids[0] == ids[1] and len(set(ids[0])) == 4
+    transport = FileBulkTransport(os.path.join(scratch, "index"))
+    for d in named:
+        assert deliver(index_actions(d, "ip_tag"), transport.labelled("new7")) == 4
+    assert deliver(index_actions(docs, "ip_tag"), transport.labelled("new8")) == 4
+    assert read_delivered(spark, transport.folder).count() == 8
+
+
+def test_a_day_without_scores_delivers_nothing(spark):
+    from tagscope.plans.documents import ip_score_index_load
+
+    assert ip_score_index_load(spark, data_dir("sf0.001"), "1999-01-01").collect() == []
+
+
+def test_transports_that_send_from_the_workers(spark):
+    class Counting:
+        """Accepts everything but one document."""
+
+        def send(self, partition, batch_no, actions):
+            return [{"id": a["id"], "ok": a["id"] != "bad"} for a in actions]
+
+    docs = spark.createDataFrame(DOCS, "id STRING, doc STRING")
+    assert deliver(index_actions(docs, "ip_tag"), Counting(), batch_size=2) == 3
+    with pytest.raises(Exception, match="rejected 1 of"):
+        deliver(index_actions(docs.selectExpr("'bad' AS id", "doc").limit(1), "ip_tag"), Counting())
+
+
 def test_rejected_item_fails_the_job(spark, scratch):
     # A truncated document that the transport refuses.
     docs = spark.createDataFrame([("k1", '{"ip":"8.8.8.8"'), ("k2", "{}")], "id STRING, doc STRING").coalesce(1)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, mixing, quality_classifier, quality_rules, simhash, toxicity
+from tagscope.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, mixing, quality_classifier, quality_rules, simhash, toxicity, vector_codes, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +66,20 @@ def classified_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Whether each document is toxic, and in which way."""
     return toxicity.classify_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every usable embedding, with a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.withColumn("codebooks_sha256", F.lit(digest))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the four directions of greatest variance."""
+    found, learned = whitening.whiten_vectors(_table(spark, root, "embeddings"))
+    share = F.element_at(F.array(*map(F.lit, learned.explained.tolist() or [None])), F.col("component"))
+    return found.select(
+        "vec_id", "component", F.lit(learned.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", share.alias("explained"), F.lit(learned.identity_error).alias("identity_error"),
+    )

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, mixing, quality_classifier, quality_rules, simhash, toxicity, vector_codes, whitening
+from tagscope.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, mixing, quality_classifier, quality_rules, repeated_text, simhash, toxicity, vector_codes, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", "component", F.lit(learned.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
         "whitened", share.alias("explained"), F.lit(learned.identity_error).alias("identity_error"),
     )
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that
+    occur more than once."""
+    found = repeated_text.remove_repeats(_table(spark, root, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -295,16 +295,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, largest_group: int = LARG
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            merged = []
-            for spans in b.column(2).to_pylist():
-                flat: list[int] = []
-                for start, end in sorted((s["from"], s["to"]) for s in spans):
-                    if flat and start <= flat[-1]:
-                        flat[-1] = max(flat[-1], end)
-                    else:
-                        flat += [start, end]
-                merged.append(flat)
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(merged, pa.list_(pa.int32()))], ["doc_id", "mark", "spans"])
+            edges, ranges = b.column(2).offsets.to_numpy(), b.column(2).flatten()
+            row = np.repeat(np.arange(b.num_rows), np.diff(edges)) << 32
+            start, end = (row | ranges.field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(start)
+            start, end = start[order], np.maximum.accumulate(end[order])
+            first = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])[: len(start)])
+            last = np.append(first[1:], len(start))[: len(first)] - 1
+            flat = np.stack([start[first], end[last]], axis=1).ravel()
+            offsets = np.searchsorted(flat, np.arange(b.num_rows + 1) << 32)
+            merged = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat & 0xFFFFFFFF, pa.int32()))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), merged], ["doc_id", "mark", "spans"])
 
     by_text = spans.groupBy("doc_id", "mark").agg(F.collect_set("span").alias("spans"))
     return by_text.mapInArrow(merge, f"{kind}, spans array<int>")

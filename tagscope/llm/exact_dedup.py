@@ -67,17 +67,20 @@ def duplicate_groups(docs: DataFrame, fan_in: int = 16, first_runs: int = 256) -
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, columns unchanged.
 
-    Only the verdicts on rows to be changed are joined to the texts; where
-    they are few, Spark broadcasts them and no text is shuffled."""
-    found = duplicate_groups(docs)
-    marks = (
-        found.where("group_size > 1")
-        .groupBy("doc_id", F.unhex("text_sha256").alias("_digest"))
-        .agg(F.first("kept").alias("_kept"), (F.count("*") > 1).alias("_again"))
-        .where("_again or not _kept")
-    )
-    marks = stored(marks.withColumnRenamed("doc_id", "_id"), "exact_dedup")
-    marked = packed(docs).join(marks, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (text_digest(whole("row.text")) == F.col("_digest")), "left")
+    Ids of which no row stays are all that is joined to the texts; where they
+    are few, Spark broadcasts them and no text is shuffled.  Only for ids that
+    several rows share, of which some stay, are digests compared too."""
+    texts = duplicate_groups(docs).groupBy("doc_id", F.unhex("text_sha256").alias("digest")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    texts = stored(texts, "exact_dedup")
+    ids = texts.groupBy(F.col("doc_id").alias("_id")).agg(F.max("kept").alias("_any"), F.sum("n").alias("_n"))
+    gone = stored(ids.where("not _any").select("_id").orderBy("_id"), "exact_dedup")
+    left = packed(docs).join(gone, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    shared = stored(ids.where("_any and _n > 1").select("_id"), "exact_dedup")
+    if shared.isEmpty():
+        return left.select("row.*")
+    marks = texts.join(shared, F.col("doc_id").eqNullSafe(F.col("_id"))).select("_id", F.col("digest").alias("_digest"), F.col("kept").alias("_kept"), (F.col("n") > 1).alias("_again"))
+    marks = stored(marks.where("_again or not _kept"), "exact_dedup")
+    marked = left.join(marks, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (text_digest(whole("row.text")) == F.col("_digest")), "left")
     once = marked.where("_kept is null").select("row.*")
     again = marked.where("_kept and _again").dropDuplicates(["_id", "_digest"]).select("row.*")
     return once.unionByName(again)

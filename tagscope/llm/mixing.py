@@ -103,6 +103,19 @@ def block_passes(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
     return b.withColumn("last", F.when(F.col("rate") > F.col("whole"), last).otherwise(0)).select("source", "block", (F.col("whole") + F.col("last")).alias("passes"))
 
 
+def _uses(docs: DataFrame, seed: int, target: dict) -> DataFrame:
+    """One row per use of a document: ``row`` with all its columns, and the
+    three sort keys of the training order."""
+    passes = stored(block_passes(docs, seed, **target), "mixing").select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("passes").alias("_passes"))
+    used = packed(docs).join(passes, F.col("row.source").eqNullSafe(F.col("_source")) & (_block(seed, "row.doc_id") == F.col("_block"))).where("_passes > 0")
+    used = used.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
+    return used.select(
+        "row", "_pass",
+        F.xxhash64("_source", "_block", F.lit(seed), "_pass").alias("_block_order"),
+        F.xxhash64("row.doc_id", F.lit(seed), "_pass").alias("_order"),
+    )
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
     """``docs`` with one row per use of a document, and the columns ``pass``
     (from 0), ``block_order`` and ``order``: sorting by these three gives the
@@ -112,12 +125,11 @@ def mix_sources(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
     ``budget`` in words (see ``find_weights``).  Documents without a source
     form a source of their own; a source without any word is used once.
     Columns of these names in ``docs`` are replaced."""
-    docs = docs.drop("pass", "block_order", "order")
-    passes = stored(block_passes(docs, seed, **target), "mixing").select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("passes").alias("_passes"))
-    used = packed(docs).join(passes, F.col("row.source").eqNullSafe(F.col("_source")) & (_block(seed, "row.doc_id") == F.col("_block"))).where("_passes > 0")
-    used = used.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
-    return used.select(
-        "row.*", F.col("_pass").alias("pass"),
-        F.xxhash64("_source", "_block", F.lit(seed), "_pass").alias("block_order"),
-        F.xxhash64("row.doc_id", F.lit(seed), "_pass").alias("order"),
-    )
+    used = _uses(docs.drop("pass", "block_order", "order"), seed, target)
+    return used.select("row.*", *(F.col(f"_{c}").alias(c) for c in ("pass", "block_order", "order")))
+
+
+def in_training_order(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
+    """The rows of ``mix_sources`` sorted into training order, with exactly
+    the columns of ``docs``, whatever their names."""
+    return _uses(docs, seed, target).orderBy("_pass", "_block_order", "_order").select("row.*")

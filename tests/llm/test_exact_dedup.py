@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tagscope.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from tests.conftest import data_dir
 from tests.llm.rows import documents
@@ -41,3 +43,10 @@ def test_whole_table(spark):
 def test_rows_repeated_under_one_id_leave_one(spark):
     docs = documents(spark, ["one text"])
     assert drop_exact_duplicates(docs.unionByName(docs).unionByName(docs)).count() == 1
+
+
+def test_ids_shared_by_different_texts(spark):
+    rows = documents(spark, ["some text", "other text", "some text "]).withColumn("doc_id", F.expr("CASE WHEN doc_id < 3 THEN 1 ELSE 2 END"))
+    for docs in (rows, rows.unionByName(rows), rows.withColumn("doc_id", F.expr("nullif(doc_id, 1)"))):
+        kept = drop_exact_duplicates(docs).collect()
+        assert sorted(r["text"].strip() for r in kept) == ["other text", "some text"]

@@ -37,6 +37,18 @@ def test_measures_of_a_whole_table(spark):
     _check(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet"))
 
 
+def test_short_ordinary_lines_stay(spark):
+    texts = [f"{sentence(i, 30)}\nYes.\n{sentence(i + 100, 30)}" for i in range(25)]
+    kept = keep_good_documents(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate(texts, 1))
+    # Among other furniture of the site, short lines go too.
+    menu = "Home\nNews\nAll our shops on one page"
+    texts = [f"{menu}\n{sentence(i, 30)}\nNews" for i in range(25)]
+    for few in (0, 100):
+        kept = keep_good_documents(documents(spark, texts), few_lines=few).collect()
+        assert {r["doc_id"]: r["text"] for r in kept} == {i: t if i == 1 else sentence(i - 1, 30) for i, t in enumerate(texts, 1)}
+
+
 def test_site_furniture_goes_and_depleted_documents_with_it(spark):
     menu = "home news sport weather shop help about contact terms privacy press jobs"
     texts = [f"{menu}\n{sentence(i, 60)}" for i in range(60)] + [f"{menu}\nthree words left"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.llm.byte_bpe import decode, encode
 from tagscope.llm.exact_dedup import drop_exact_duplicates
-from tagscope.llm.mixing import mix_sources
+from tagscope.llm.mixing import in_training_order
 from tagscope.llm.quality_rules import keep_good_documents
 from tagscope.llm.simhash import drop_near_duplicates
 from tagscope.session import stored
@@ -33,8 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats small sources up to twice and puts all in training order."""
-    mixed = mix_sources(docs, max_repeats=2.0)
-    return mixed.orderBy("pass", "block_order", "order").select(docs.columns)
+    return in_training_order(docs, max_repeats=2.0)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,19 @@ optional, perhaps followed by a time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagscope.functions.days import day_range, may_normalize_between
 from tagscope.operators import history as H
-from tagscope.sinks.tables import replace_table
-from tagscope.sources.tables import history
+from tagscope.operators.rolling import rolling_rules
+from tagscope.plans.rules import DAILY_RULE_SCHEMA
+from tagscope.sinks.progress import completed_keys, mark_completed
+from tagscope.sinks.tables import read_days, replace_days, replace_table
+from tagscope.sources.tables import history, observations
 
 # The archive holds 26 whole weeks, Monday to Sunday.
 DEFAULT_HISTORY_START = "2019-11-25"
@@ -42,6 +50,39 @@ def tag_reach_changes(
     return H.reach_changes(H.weekly_reach(H.sightings(history(spark, root))), start, end, factor)
 
 
+def association_rules_rolling(
+    spark: SparkSession,
+    root: str,
+    start: str = "2019-12-22",
+    end: str = "2020-06-10",
+    days: int = 28,
+    min_support: float = 0.01,
+    min_confidence: float = 0.5,
+    output: str | None = None,
+) -> DataFrame:
+    """Strong tag rules of the ``days`` up to each day from ``start`` to
+    ``end``, mined from the archive and the current observations together.
+
+    With ``output``, writes one partition per ``window_end``.  Windows written
+    by earlier runs stay as they are, so extending ``end`` by a day reads and
+    mines that day's window only."""
+    new = day_range(start, end)
+    if output:
+        done = completed_keys(spark, f"{output.rstrip('/')}/_progress")
+        new = [d for d in new if d not in done]
+    seen = history(spark, root).unionByName(observations(spark, root))
+    if new:
+        first = (dt.date.fromisoformat(new[0]) - dt.timedelta(days - 1)).isoformat()
+        seen = H.sightings(seen.where(may_normalize_between("dt", first, new[-1]))).where(F.col("day").between(first, new[-1]))
+        rules = rolling_rules(seen, new[0], new[-1], days, min_support, min_confidence)
+    if not output:
+        return rules
+    if new:
+        replace_days(rules.where(F.col("window_end").isin([dt.date.fromisoformat(d) for d in new])), output, "window_end", new)
+        mark_completed(spark, f"{output.rstrip('/')}/_progress", new)
+    return read_days(spark, output, StructType.fromDDL(DAILY_RULE_SCHEMA.replace("day DATE", "window_end DATE")), "window_end", start, end)
+
+
 _SEEN_SQL = r"""
 seen AS (
   SELECT DISTINCT ipid, tagid, TRY_CAST(regexp_extract(dt, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AS DATE) AS day
@@ -96,3 +137,26 @@ WITH {_SEEN_SQL}, weeks AS (
 )
 SELECT week, tagid, n_ips, prev_mean, change FROM judged WHERE change IS NOT NULL
 """
+
+ASSOCIATION_RULES_ROLLING_SQL = f"""
+WITH {_SEEN_SQL.replace("FROM profile_tag_history", "FROM (SELECT ipid, tagid, dt FROM profile_tag_history UNION ALL SELECT ipid, tagid, dt FROM profile_tag_ip) o")}, ends AS (
+  SELECT CAST(unnest(generate_series(DATE '2019-12-22', DATE '2020-06-10', INTERVAL 1 DAY)) AS DATE) AS window_end
+), tx AS (
+  SELECT DISTINCT window_end, ipid, tagid FROM ends JOIN seen ON day BETWEEN window_end - 27 AND window_end
+), totals AS (
+  SELECT window_end, COUNT(DISTINCT ipid) AS total FROM tx GROUP BY window_end
+), items AS (
+  SELECT window_end, tagid, COUNT(*) AS n FROM tx GROUP BY window_end, tagid
+), often AS (
+  SELECT tx.* FROM tx JOIN items USING (window_end, tagid) JOIN totals USING (window_end) WHERE CAST(n AS DOUBLE) / total > 0.01
+), pairs AS (
+  SELECT a.window_end, a.tagid AS item_a, b.tagid AS item_b, COUNT(*) AS n_ab
+  FROM often a JOIN often b ON a.window_end = b.window_end AND a.ipid = b.ipid AND a.tagid > b.tagid GROUP BY ALL
+), rated AS (
+  SELECT p.window_end, item_a, item_b, a.n AS n_a, b.n AS n_b, n_ab, CAST(n_ab AS DOUBLE) / total AS support,
+         CAST(n_ab AS DOUBLE) / a.n AS conf_a_b, CAST(n_ab AS DOUBLE) / b.n AS conf_b_a
+  FROM pairs p JOIN items a ON a.window_end = p.window_end AND a.tagid = item_a
+  JOIN items b ON b.window_end = p.window_end AND b.tagid = item_b JOIN totals t ON t.window_end = p.window_end
+)
+SELECT * FROM rated WHERE support > 0.01 AND conf_a_b > 0.5 AND conf_b_a > 0.5
+"""

@@ -1,6 +1,7 @@
 """Periods, successions and reach changes over archived observations."""
 
 import datetime as dt
+import glob
 import itertools
 import os
 from collections import defaultdict
@@ -23,7 +24,7 @@ def seen(spark, rows):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["ip_tag_periods", "tag_successions", "tag_reach_changes"])
+@pytest.mark.parametrize("name", ["ip_tag_periods", "tag_successions", "tag_reach_changes", "association_rules_rolling"])
 def test_job_matches_sql(spark, sf, name):
     root = data_dir(sf)
     n = assert_same_rows(getattr(plans, name)(spark, root), duck(root), getattr(plans, f"{name.upper()}_SQL"))
@@ -82,3 +83,14 @@ def test_new_and_vanished_tags_are_reported(spark):
     got = {(r.week, r.tagid): (r.n_ips, r.prev_mean, r.change) for r in H.reach_changes(H.weekly_reach(seen(spark, rows)), str(weeks[0]), str(weeks[7])).collect()}
     fall = {(w, "gone"): (0.0, 0.25, "fall") for w in weeks[4:8]}
     assert got == {(weeks[5], "new"): (1.0, 0.0, "rise"), (weeks[6], "new"): (0.0, 0.25, "fall"), (weeks[7], "new"): (0.0, 0.25, "fall"), **fall}
+
+
+def test_rolling_rules_extend_their_table_by_new_windows(spark, scratch):
+    root, out = data_dir("sf0.001"), os.path.join(scratch, "rules")
+    plans.association_rules_rolling(spark, root, "2020-05-30", "2020-06-01", output=out)
+    kept = {f: os.path.getmtime(f) for f in glob.glob(f"{out}/window_end=*/*.parquet")}
+    table = plans.association_rules_rolling(spark, root, "2020-05-30", "2020-06-02", output=out)
+    assert all(os.path.getmtime(f) == t for f, t in kept.items()) and len(glob.glob(f"{out}/window_end=*")) == 4
+    fresh = plans.association_rules_rolling(spark, root, "2020-05-30", "2020-06-02")
+    assert table.columns == fresh.columns
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, fresh.collect())) != []

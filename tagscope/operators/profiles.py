@@ -55,10 +55,14 @@ def profile_set(obs: DataFrame) -> DataFrame:
 
 def profile_lists(obs: DataFrame) -> DataFrame:
     """One row per address with two parallel lists, repeats kept, sorted by
-    tag then weight (NULL first); a NULL weight keeps its position."""
-    rows = F.sort_array(F.collect_list(F.struct("tagid", "tagweight")))
+    tag then weight (NULL first); a NULL weight keeps its position.  Repeats
+    are counted before the rows of an address meet, and written out after."""
+    counted = F.sort_array(F.collect_list(F.struct("tagid", "tagweight", "n")))
+    rows = F.flatten(F.transform(counted, lambda e: F.array_repeat(e, e["n"].cast("int"))))
     return (
         usable_entries(obs)
+        .groupBy("ipid", "tagid", "tagweight")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.col("ipid").alias("ip"))
         .agg(rows.alias("_rows"))
         .select(

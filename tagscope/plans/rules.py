@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from tagscope.functions.days import check_day_text, may_normalize_between, normalize_day
 from tagscope.operators import rules as R
-from tagscope.sinks.tables import read_days, replace_days
+from tagscope.operators.names import merged_names, with_merged_names
+from tagscope.session import stored
+from tagscope.sinks.tables import read_days, replace_days, replace_table
 from tagscope.sources.slices import slice_normalized_day
 from tagscope.sources.tables import observations, subject_items
 
@@ -74,6 +76,18 @@ def association_rules_rows(spark: SparkSession, root: str, day: str = DEFAULT_RU
     return association_rules(spark, root, day, counting="rows")
 
 
+def merged_item_names(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The spellings of each item and the name they are merged under.  With
+    ``output``, also writes the subject/item table with the merged names,
+    which rule mining can then read."""
+    rows = subject_items(spark, root)
+    if not output:
+        return merged_names(rows)
+    names = stored(merged_names(rows), "merged_names")
+    replace_table(with_merged_names(rows, names), output)
+    return names
+
+
 def association_rules_items(
     spark: SparkSession, root: str, min_support: float = 0.01, min_confidence: float = 0.5, counting: str = "distinct"
 ) -> DataFrame:
@@ -201,7 +215,7 @@ def subject_baskets(spark: SparkSession, root: str, counting: str = "distinct")
 
 def basket_pairs(spark: SparkSession, root: str, counting: str = "rows") -> DataFrame:
     """Every item pair of every subject's basket, with multiplicity products."""
-    return R.basket_pairs(R.baskets(item_transactions(spark, root), counting))
+    return R.subject_item_pairs(R.subject_item_counts(item_transactions(spark, root), counting))
 
 
 # DuckDB SQL stating rule_metrics for the default day (distinct counting).

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -34,3 +36,12 @@ def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndar
 def predict(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Log-odds."""
     return features @ weights[:-1] + weights[-1]
+
+
+def hashed_sample(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the least hashes of ``doc_id``, or all if there are
+    fewer.  Rows whose hash can't be among these are dropped first, so what
+    the tasks send does not grow with their number."""
+    digest = F.xxhash64("doc_id")
+    share = min(1.0, (n + 6 * n**0.5) / max(rows.count(), 1))
+    return rows.where(digest <= int((share - 0.5) * (2**64 - 2**12))).orderBy(digest, "doc_id").limit(n)

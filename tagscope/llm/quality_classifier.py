@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.logistic import fit
+from tagscope.llm.logistic import fit, hashed_sample
 from tagscope.llm.words import whole, word_array
 from tagscope.session import stored
 
@@ -82,7 +82,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", p
     texts = text_features(docs.select("doc_id", F.col(site).alias("site"), F.col(path).alias("path"), "text"))
     texts = stored(texts, "quality_classifier")
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = texts.join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).select("features", "quality").toPandas()
+    sample = hashed_sample(texts.join(marks, "doc_id"), max_labelled).select("features", "quality").toPandas()
     y = sample["quality"].to_numpy(float)
     width = texts.select(F.size("features").alias("n")).head()
     x = np.array(sample["features"].tolist(), dtype=float).reshape(len(y), -1 if len(y) else (width["n"] if width else 1))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.logistic import fit, predict
+from tagscope.llm.logistic import fit, hashed_sample, predict
 from tagscope.llm.words import text_slices, whole
 from tagscope.session import stored
 
@@ -115,13 +115,13 @@ def label_categories(labels: DataFrame) -> DataFrame:
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the boolean ``toxic`` and
-    the probabilities ``p_toxic, p_toxic_prose, p_toxic_junk``.
+    the probabilities ``p_toxic_prose, p_toxic_junk, p_toxic``.
 
     ``labels`` has ``doc_id, quality, toxic``.  The chain is fitted on at
     most ``max_labelled`` labelled documents, picked by a hash of their id.
     A NULL text counts as empty.  Without labels nothing is called toxic."""
-    categories = ["toxic", "toxic_prose", "toxic_junk"]
-    picked = label_categories(labels).join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    categories = ["toxic_prose", "toxic_junk", "toxic"]  # the verdict comes last and builds on the kinds
+    picked = hashed_sample(label_categories(labels).join(docs.select("doc_id").distinct(), "doc_id"), max_labelled)
     picked = stored(picked, "toxicity")
     labelled = stored(docs.select("doc_id", whole("text").alias("text")).join(picked, "doc_id"), "toxicity")
     chain = train_chain(labelled, categories)
@@ -129,6 +129,6 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             p = 1 / (1 + np.exp(-np.clip(chain.log_odds(texts), -35, 35)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(p[:, 0] >= threshold), *(pa.array(p[:, i]) for i in range(3))], ["doc_id", "toxic", *(f"p_{c}" for c in categories)])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(p[:, -1] >= threshold), *(pa.array(p[:, i]) for i in range(3))], ["doc_id", "toxic", *(f"p_{c}" for c in categories)])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, toxic boolean, p_toxic double, p_toxic_prose double, p_toxic_junk double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, toxic boolean, p_toxic_prose double, p_toxic_junk double, p_toxic double")

@@ -12,6 +12,7 @@ the article itself.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -33,27 +34,49 @@ BLOCK = frozenset(
 REGION = frozenset("article body div main section table td".split())
 #: Elements that never hold article text.
 OTHER = frozenset(
-    "aside audio button canvas dialog embed footer head iframe input label math menu nav noscript object script select "
+    "annotation annotation-xml aside audio button canvas dialog embed footer head iframe input label menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
-#: Whole names in class, id or role that declare an element to be no article text.
+#: Elements whose end tag may be left out: what they end when they begin, and the elements that this does not reach beyond.
+ENDS = {
+    **dict.fromkeys(["li"], (frozenset(["li"]), frozenset("ul ol menu dir".split()))),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["tr", "table"]))),
+    **dict.fromkeys(["tr"], (frozenset(["tr"]), frozenset(["table"]))),
+    **dict.fromkeys(["tbody", "tfoot"], (frozenset("thead tbody tfoot".split()), frozenset(["table"]))),
+}
+#: Names in class, id or role that declare an element to be no article text.
 OTHER_NAMES = frozenset(
-    "ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
-    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
-    "footer main-menu main-nav main-navigation masthead menu menubar modal nav nav-menu navbar navigation newsletter newsletter-signup "
-    "notice notices page-footer pagination popup promo promoted recommended related related-articles related-posts search search-form "
-    "share share-buttons sharing sidebar site-footer site-header site-nav site-navigation social social-links social-share sponsor "
-    "sponsored subscribe toolbar widget widget-area".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies footer masthead menu menubar "
+    "nav navbar navigation newsletter pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
-#: Those of readers' comments, which may be articles of their own.
-COMMENT_NAMES = frozenset(
-    "comment comments comment-form comment-list comment-section comments-area comments-section commentlist disqus disqus_thread "
-    "replies respond".split()
+#: Names that do so only when they stand alone.
+WHOLE_NAMES = frozenset(
+    "alert alertdialog banner complementary contentinfo modal notice notices recommended related-articles related-posts search search-form "
+    "site-header widget widget-area".split()
 )
+#: Last words of a compound name that say no more than the word before them.
+BOXES = frozenset("area banner bar block box buttons container form inner item items links list notice section signup slot thread unit wrap wrapper".split())
+#: First words of names that describe a page's layout.
+LAYOUTS = frozenset("has is no with without".split())
+#: Those of readers' comments, which may be articles of their own.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus replies respond".split())
 #: Elements whose id names their subject.
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 
+def subject(name: str) -> str:
+    """What a class name stands for.  Of a compound that is its last word
+    which is not just some box: ``comments`` for ``user-comments``, ``ad``
+    for ``ad-block``, but ``work`` for ``related-work``."""
+    words = [w for w in re.split("[-_]+", name) if w]
+    if not words or words[0] in LAYOUTS:
+        return ""
+    while len(words) > 1 and words[-1] in BOXES:
+        words.pop()
+    return words[-1]
+
+
 class Aside(NamedTuple):
     """An element declared to be no article text by a name or as a form."""
 
@@ -90,20 +113,23 @@ class PageLines(HTMLParser):
             self.end_line()
             if self.open["p"]:
                 self.handle_endtag("p")  # a block ends an open paragraph
+            if tag in ENDS:
+                self.end_omitted(*ENDS[tag])
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
         _, region, hidden, aside = self.stack[-1] if self.stack else ("", 0, False, -1)
         if not hidden:
-            hidden = tag in OTHER or (tag == "header" and not self.open["article"])
+            hidden = tag in OTHER or (tag == "header" and not (self.open["article"] or self.open["main"]))
         if not hidden and attrs and tag not in ("html", "body", "article", "main"):
             hidden = any(k == "hidden" for k, _ in attrs)
         if not hidden and (attrs or tag == "form") and tag not in ("html", "body", "article", "main"):
             judged = ("class", "role") if tag in TITLED else ("class", "role", "id")
             names = {n for k, v in attrs if k in judged for n in (v or "").lower().split()}
-            is_comments = not COMMENT_NAMES.isdisjoint(names)
-            if tag == "form" or is_comments or not OTHER_NAMES.isdisjoint(names):
+            subjects = set(map(subject, names))
+            is_comments = not COMMENT_NAMES.isdisjoint(subjects)
+            if tag == "form" or is_comments or not (OTHER_NAMES.isdisjoint(subjects) and WHOLE_NAMES.isdisjoint(names)):
                 is_comments |= aside >= 0 and self.asides[aside].is_comments
                 self.asides.append(Aside(aside, region, self.open["article"] > 0, is_comments))
                 aside = len(self.asides) - 1
@@ -113,6 +139,13 @@ class PageLines(HTMLParser):
         self.stack.append((tag, region, hidden, aside))
         self.open[tag] += 1
 
+    def end_omitted(self, ended: frozenset[str], within: frozenset[str]) -> None:
+        """Ends the innermost open element of ``ended``, unless one of ``within`` lies inside it."""
+        if any(self.open[t] for t in ended):
+            tag = next(t for t, *_ in reversed(self.stack) if t in ended or t in within)
+            if tag in ended:
+                self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.end_line()

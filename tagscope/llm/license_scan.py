@@ -15,6 +15,7 @@ then 2/3 at least, and 16 bands of two values find it with a probability of
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -31,6 +32,8 @@ from tagscope.llm.words import text_slices
 SHINGLE = 5
 BANDS = 16
 ROWS = 2
+#: Windows of a text summarised at a time.
+PIECE = 1 << 15
 
 _WORD = re.compile(r"[^\W_]+")
 _ODD = np.random.RandomState(7).randint(1, 2**62, BANDS * ROWS, dtype=np.int64).astype(np.uint64) | np.uint64(1)
@@ -47,7 +50,7 @@ def shingles(text: str, numbers: dict[str, int]) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     def __missing__(self, word: str) -> int:
         h = self[word] = xxhash.xxh64_intdigest(word)
         return h
@@ -76,7 +79,7 @@ class LicenseIndex:
         self.bands: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for name, versions in texts.items():
             for text in versions:
-                found = shingles(text, _WordHashes())
+                found = shingles(text, WordHashes())
                 if not len(found):
                     raise ValueError(f"the text of {name} has fewer than {SHINGLE} words")
                 length = 1 << (len(found).bit_length() - 1)
@@ -97,42 +100,73 @@ class LicenseIndex:
                 return near[:i]
         return near
 
+    def proposed(self, found: np.ndarray) -> dict[int, np.ndarray]:
+        """Per licence text the sorted starts of the windows that share a band
+        with it.  Long texts are cut into pieces, which bounds the memory."""
+        starts: dict[int, list[np.ndarray]] = defaultdict(list)
+        for length, values in self.values.items():
+            text = np.concatenate([found, np.repeat(found[-1:], max(length - len(found), 0))])
+            for first in range(0, len(text) - length + 1, PIECE):
+                windows = window_bands(text[first : first + PIECE + length - 1], length)
+                band, start = np.nonzero(np.isin(windows, values))
+                hits = windows[band, start]
+                order = np.argsort(hits, kind="stable")
+                each, cuts = np.unique(hits[order], return_index=True)
+                for value, places in zip(each.tolist(), np.split(start[order] + first, cuts[1:])):
+                    for part in self.bands[length][value]:
+                        starts[part].append(places)
+        return {part: np.unique(np.concatenate(places)) for part, places in starts.items()}
+
     def scan(self, found: np.ndarray, min_containment: float) -> list[tuple[str, float, int, int]]:
         """Licence, containment, first and last word of each passage."""
         # Equal minima imply a common shingle, so a text without any has no match.
         if not np.isin(found, self.all).any():
             return []
-        proposed: dict[int, set[int]] = defaultdict(set)
-        for length, values in self.values.items():
-            if len(found) < length:
-                windows = window_bands(np.concatenate([found, np.repeat(found[-1:], length - len(found))]), length)
-            else:
-                windows = window_bands(found, length)
-            for band, start in zip(*np.nonzero(np.isin(windows, values))):
-                for part in self.bands[length][int(windows[band, start])]:
-                    proposed[part].add(int(start))
         matches = []
-        for part, starts in proposed.items():
-            own, end = self.parts[part], -1
+        for part, starts in self.proposed(found).items():
+            own, end, i = self.parts[part], -1, 0
             at = np.flatnonzero(np.isin(found, own))
-            for start in sorted(starts):
-                if start <= end:
-                    continue  # inside the passage before
-                near = at[(at > max(end, start - len(own) - SHINGLE)) & (at < start + 2 * len(own) + SHINGLE)]
-                if not len(near):
+            reach = len(own) + SHINGLE
+
+            def near_to(first: int, last: int) -> np.ndarray:
+                """The places of the licence's shingles after ``first`` and before ``last``."""
+                return at[np.searchsorted(at, first, "right") : np.searchsorted(at, last)]
+
+            def share_of(places: np.ndarray) -> float:
+                return len(np.unique(found[places])) / len(own) if len(places) >= min_containment * len(own) else 0.0
+
+            while i < len(starts):
+                start, step = int(starts[i]), len(own) // 4
+                before = max(end, start - reach)
+                if share_of(near_to(before, start + step + len(own) + reach)) < min_containment:
+                    i = np.searchsorted(starts, start + step, "right")  # no passage at any of the next starts
                     continue
-                share = len(np.unique(found[near])) / len(own)
+                i += 1
+                near = near_to(before, start + len(own) + reach)
+                share = share_of(near)
                 if share >= min_containment:
                     # Copies in a row are passages of their own if each holds enough.
                     copy = self.first_copy(part, found, near)
-                    rest = at[(at > copy[-1]) & (at < copy[-1] + 2 * len(own) + SHINGLE)]
-                    shares = [len(np.unique(found[x])) / len(own) for x in (copy, rest)]
+                    shares = [share_of(x) for x in (copy, near_to(copy[-1], copy[-1] + len(own) + reach))]
                     if min(shares) >= min_containment:
                         near, share = copy, shares[0]
                     end = int(near[-1])
+                    i = max(i, np.searchsorted(starts, end, "right"))  # the next start after the passage
                     matches.append((self.names[part], share, int(near[0]), end + SHINGLE - 1))
-        # Wordings that differ in a version number resemble each other: the closest one counts.
-        return [m for m in matches if not any(o[1] > m[1] and o[2] <= m[3] and m[2] <= o[3] for o in matches)]
+        return closest(matches)
+
+
+def closest(matches: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+    """The matches that overlap none of greater containment: wordings that
+    differ in a version number resemble each other."""
+    matches = sorted(matches, key=lambda m: m[2])
+    firsts, longest = [m[2] for m in matches], max((m[3] - m[2] for m in matches), default=0)
+
+    def is_closest(m: tuple[str, float, int, int]) -> bool:
+        others = matches[bisect_left(firsts, m[2] - longest) : bisect_right(firsts, m[3])]
+        return not any(o[1] > m[1] and o[3] >= m[2] for o in others)
+
+    return [m for m in matches if is_closest(m)]
 
 
 def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] = LICENSE_TEXTS, min_containment: float = 0.8) -> DataFrame:
@@ -146,7 +180,7 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] = LICENSE_TEXTS,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = LicenseIndex(texts)
         for ids, column in text_slices(batches):
-            numbers, rows = _WordHashes(), []
+            numbers, rows = WordHashes(), []
             for doc_id, text in zip(ids.to_pylist(), column):
                 rows += [(doc_id, *m) for m in sorted(set(index.scan(shingles(text, numbers), min_containment)), key=lambda m: (m[2], m[0]))]
             yield from pa.Table.from_pandas(pd.DataFrame(rows, columns=layout.names), schema=layout, preserve_index=False).to_batches()

@@ -52,3 +52,24 @@ def test_plain_broken_and_empty_pages(spark):
     assert found[5]["text"].count(WORDS) == 5000
     assert found[6]["text"] == "x < y &bogus; <"
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
+
+
+def test_end_tags_left_out():
+    assert main_text(f"<article><p>{WORDS}</p><ul><li class=ad>Buy<li>First point<li>Second<ul><li>inner</ul><li>Third</ul></article>") == f"{WORDS} First point Second inner Third"
+    table = "<table><tr><td class=ad>Buy<td>a<table><tr><td>b</table><tr><th>c<td>d</table>"
+    assert main_text(f"<article><p>{WORDS}</p>{table}<dl><dt class=promo>x<dd>y<dt>z</dl></article>") == f"{WORDS} a b c d y z"
+
+
+def test_header_of_main_and_formulas_stay():
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></semantics></math>"
+    assert main_text(f"<header>Site</header><main><header><h1>Head</h1></header><p>{WORDS}</p><p>So {formula}.</p></main>") == f"Head {WORDS} So x=2."
+
+
+@pytest.mark.parametrize("name", ["user-comments", "ad-block", "cookie-popup", "article__related", "comments_list", "top-nav", "newsletter-signup-form"])
+def test_compound_names_of_other_parts(name):
+    assert main_text(f"<article><p>{WORDS}</p><div class='{name}'><p>{WORDS}</p></div><p>{WORDS}</p></article>") == f"{WORDS} {WORDS}"
+
+
+@pytest.mark.parametrize("name", ["related-work", "search-results", "elementor-widget-container", "no-ads", "with-comments", "footnotes", "adverbs"])
+def test_compound_names_of_article_parts(name):
+    assert main_text(f"<article><p>{WORDS}</p><div class='{name}'><p>{WORDS}</p></div><p>{WORDS}</p></article>") == f"{WORDS} {WORDS} {WORDS}"

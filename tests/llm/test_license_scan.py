@@ -1,6 +1,9 @@
 """Licences planted in texts, whole, edited and torn."""
 
-from tagscope.llm.license_scan import scan_licenses
+import random
+import time
+
+from tagscope.llm.license_scan import LicenseIndex, WordHashes, scan_licenses, shingles
 from tagscope.llm.license_texts import LICENSE_TEXTS
 from tests.llm.rows import documents, sentence
 
@@ -47,3 +50,30 @@ def test_copies_in_a_row_are_passages_of_their_own(spark):
     found = [(r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in scan_licenses(documents(spark, texts)).collect()]
     n = len(LICENSE_TEXTS["BSD"][0].replace("/", " ").split())
     assert found == [(1, "MIT", 1, 9 + 5 * i) for i in range(3)] + [(2, "BSD", 1, 9 + n * i) for i in range(3)]
+
+
+def test_time_grows_with_the_text_only():
+    words = LICENSE_TEXTS["MIT"][0].split()
+    part = " ".join(words[: len(words) * 3 // 4])
+    index, seconds = LicenseIndex(LICENSE_TEXTS), []
+    for copies in (200, 2000):
+        found = shingles(f"{part} " * copies + " ".join(words), WordHashes())
+        start = time.perf_counter()
+        assert [m[0] for m in index.scan(found, 0.8)] == ["MIT"]
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 30 * seconds[0]
+
+
+def test_randomly_edited_notices_are_found():
+    """Every notice that keeps 0.8 of its shingles is found, but for a rare miss of the bands."""
+    rng, index, seen, kept = random.Random(5), LicenseIndex(LICENSE_TEXTS), 0, 0
+    for name, texts in LICENSE_TEXTS.items():
+        for text in texts:
+            for _ in range(10):
+                words = [w if rng.random() > 0.03 else "edited" for w in text.split()]
+                found = shingles(f"{sentence(1, 60)} {' '.join(words)} {sentence(2, 60)}", WordHashes())
+                own = shingles(text, WordHashes())
+                if len(set(own.tolist()) & set(found.tolist())) >= 0.8 * len(set(own.tolist())):
+                    kept += 1
+                    seen += bool(index.scan(found, 0.8))
+    assert kept > 50 and seen >= 0.98 * kept

@@ -1,6 +1,6 @@
 """Mixing text sources to target weights.
 
-Each source's share of the words is raised to an exponent between 0 (all
+Each source's share of the tokens is raised to an exponent between 0 (all
 sources alike) and 1 (shares as they are) and normalised.  The exponent is
 bisected until the weights reach a target entropy, or until no source is
 repeated more than allowed.  A source's weight and the budget give the
@@ -16,27 +16,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagscope.llm.words import packed, whole, word_count
+from tagscope.llm.words import packed, whole
 from tagscope.session import stored
 
 #: Blocks that the documents of a source are dealt to; a source's last pass ends within half a block of its budget.
 BLOCKS = 256
 
 
+#: What counts as a token where no count is given, close to the pieces of a subword vocabulary: one character of a
+#: script written without spaces, up to six other letters, up to three digits, or up to four signs.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,6}}|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]{{1,4}}"
+
+
+def token_count(text: Column) -> Column:
+    """The number of tokens of a text, without a vocabulary."""
+    return F.regexp_count(text, F.lit(TOKEN)).cast("long")
+
+
 @dataclass(frozen=True)
 class Weights:
-    """The exponent found, the sum of shares raised to it, and the budget in words."""
+    """The exponent found, the sum of shares raised to it, and the budget in tokens."""
 
     exponent: float
     total: float
     budget: float
-    words: float
+    tokens: float
 
 
-def _measures(sources: DataFrame, words: float, exponents: list[float]) -> list[tuple[float, float, float, float]]:
+def _measures(sources: DataFrame, tokens: float, exponents: list[float]) -> list[tuple[float, float, float, float]]:
     """Per exponent, in one pass: the sum of powers, that sum weighted by the
     log share, and the greatest and least ratio of power to share."""
-    share = F.col("words") / F.lit(words)
+    share = F.col("tokens") / F.lit(tokens)
     columns = []
     for i, x in enumerate(exponents):
         power, ratio = F.pow(share, F.lit(x)), F.pow(share, F.lit(x - 1))
@@ -46,59 +57,61 @@ def _measures(sources: DataFrame, words: float, exponents: list[float]) -> list[
 
 
 def find_weights(sources: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None, budget: float | None = None, cuts: int = 15) -> Weights | None:
-    """Bisects the exponent for ``sources`` (``source, words``).
+    """Bisects the exponent for ``sources`` (``source, tokens``).
 
     ``target_entropy`` (in nats) is met as closely as exponents from 0 to 1
     allow; otherwise the least exponent is taken at which no source is
     passed more than ``max_repeats`` times.  Without a ``budget``, it is the
     least that passes every source at least once.  Each step evaluates
     ``cuts`` exponents in one aggregation, which cuts the interval to a
-    sixteenth.  None if there are no words."""
+    sixteenth.  None if there are no tokens."""
     if (max_repeats is None) == (target_entropy is None):
         raise ValueError("give either max_repeats or target_entropy")
-    words = sources.agg(F.sum("words")).first()[0]
-    if not words:
+    tokens = sources.agg(F.sum("tokens")).first()[0]
+    if not tokens:
         return None
 
     def fits(x: float, z: float, m: float, hi: float, lo: float) -> bool:
         """Whether an exponent is large enough."""
         if target_entropy is not None:
             return math.log(z) - x * m / z <= target_entropy
-        return (hi / lo if budget is None else hi / z * budget / words) <= max_repeats * (1 + 1e-9)
+        return (hi / lo if budget is None else hi / z * budget / tokens) <= max_repeats * (1 + 1e-9)
 
     low, high = 0.0, 1.0
-    ends = _measures(sources, words, [low, high])
+    ends = _measures(sources, tokens, [low, high])
     if fits(low, *ends[0]):
         high = low
     elif max_repeats is not None and not fits(high, *ends[1]):
-        raise ValueError(f"a budget of {budget:.0f} words repeats some source more than {max_repeats} times at any weights")
+        raise ValueError(f"a budget of {budget:.0f} tokens repeats some source more than {max_repeats} times at any weights")
     while high - low > 1e-9:
         tried = [low + (high - low) * (i + 1) / (cuts + 1) for i in range(cuts)]
-        enough = [fits(x, *m) for x, m in zip(tried, _measures(sources, words, tried))]
+        enough = [fits(x, *m) for x, m in zip(tried, _measures(sources, tokens, tried))]
         first = enough.index(True) if True in enough else cuts
         low, high = ([low] + tried)[first], (tried + [high])[first]
-    z, _, _, lo = _measures(sources, words, [high])[0]
-    return Weights(high, z, words * z / lo if budget is None else budget, words)
+    z, _, _, lo = _measures(sources, tokens, [high])[0]
+    return Weights(high, z, tokens * z / lo if budget is None else budget, tokens)
 
 
 def _block(seed: int, doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
-def block_passes(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
-    """``source, block, passes``: how often each block of each source is used."""
-    blocks = stored(docs.groupBy("source", _block(seed).alias("block")).agg(F.sum(word_count(whole("text"))).alias("words")), "mixing")
-    sources = blocks.groupBy("source").agg(F.sum("words").alias("words")).where("words > 0")
+def block_passes(docs: DataFrame, seed: int = 0, tokens: Column | None = None, **target) -> DataFrame:
+    """``source, block, passes``: how often each block of each source is used.
+    ``tokens`` gives the number of tokens of a row if it is known already."""
+    tokens = token_count(whole("text")) if tokens is None else tokens
+    blocks = stored(docs.groupBy("source", _block(seed).alias("block")).agg(F.sum(tokens).alias("tokens")), "mixing")
+    sources = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     found = find_weights(stored(sources, "mixing"), **target)
     if found is None:
         return blocks.select("source", "block", F.lit(1).alias("passes"))
     # A table of at most BLOCKS rows per source.
     own = Window.partitionBy("source")
-    of_source = F.sum("words").over(own)
-    rate = F.when(of_source > 0, F.lit(found.budget / found.total / found.words) * F.pow(of_source / F.lit(found.words), F.lit(found.exponent - 1))).otherwise(1.0)
+    of_source = F.sum("tokens").over(own)
+    rate = F.when(of_source > 0, F.lit(found.budget / found.total / found.tokens) * F.pow(of_source / F.lit(found.tokens), F.lit(found.exponent - 1))).otherwise(1.0)
     b = blocks.withColumn("all", of_source).withColumn("rate", F.round(rate, 9)).withColumn("whole", F.floor("rate").cast("int"))
     order = own.orderBy(F.xxhash64("block", F.lit(seed), "whole"), "block")
-    before = F.sum("words").over(order) - F.col("words") / 2
+    before = F.sum("tokens").over(order) - F.col("tokens") / 2
     last = (before <= (F.col("rate") - F.col("whole")) * F.col("all")).cast("int")
     return b.withColumn("last", F.when(F.col("rate") > F.col("whole"), last).otherwise(0)).select("source", "block", (F.col("whole") + F.col("last")).alias("passes"))
 
@@ -121,9 +134,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, **target) -> DataFrame:
     (from 0), ``block_order`` and ``order``: sorting by these three gives the
     training order, in which blocks of all sources alternate at random.
 
-    ``target`` is ``max_repeats`` or ``target_entropy``, and perhaps
-    ``budget`` in words (see ``find_weights``).  Documents without a source
-    form a source of their own; a source without any word is used once.
+    ``target`` is ``max_repeats`` or ``target_entropy``, perhaps ``budget`` in
+    tokens (see ``find_weights``), and perhaps ``tokens``, the column
+    expression that counts them.  Documents without a source
+    form a source of their own; a source without any token is used once.
     Columns of these names in ``docs`` are replaced."""
     used = _uses(docs.drop("pass", "block_order", "order"), seed, target)
     return used.select("row.*", *(F.col(f"_{c}").alias(c) for c in ("pass", "block_order", "order")))

@@ -1,6 +1,6 @@
 """Document quality from the text and from where it was found.
 
-A logistic model judges the text alone.  What it says of all documents of a
+A logistic model judges the text alone, by its words and byte sequences.  What it says of all documents of a
 site, and of each path below the site, gives these places a quality of their
 own.  A place with few documents tells little, so its posterior is shrunk
 toward that of the place around it: the path toward the site, the site
@@ -11,36 +11,62 @@ part of the prior, and the text's evidence is added to it.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.logistic import fit, hashed_sample
-from tagscope.llm.words import whole, word_array
+from tagscope.llm.logistic import fit, hashed_sample, predict
+from tagscope.llm.words import text_slices, whole
 from tagscope.session import stored
 
-
-def text_features(docs: DataFrame) -> DataFrame:
-    """``docs`` without its text, with the array ``features`` of shares between 0 and 1."""
-    d = docs.withColumn("text", whole("text"))
-    d = d.withColumn("_words", word_array(F.col("text")))
-    chars, words = F.greatest(F.char_length("text"), F.lit(1)), F.greatest(F.size("_words"), F.lit(1))
-
-    def share(pattern: str, of: Column = words) -> Column:
-        return F.least(F.regexp_count("text", F.lit(pattern)) / of, F.lit(1.0))
-
-    features = F.array(
-        share("[#*$%&<>]+"),
-        share(r"[|]"),
-        share("!!"),
-        share(r"\p{Lu}", chars),
-        share(r"\p{N}", chars),
-        F.size(F.array_distinct("_words")) / words,
-        F.least(F.log(words + F.lit(1.0)) / 10, F.lit(1.0)),
-        F.when(F.size("_words") < 10, 1.0).otherwise(0.0),
-        share(r"(?<![^\s])(\S+)\s+\1(?![^\s])"),
-    )
-    return d.withColumn("features", features).drop("text", "_words")
+#: Hash values of byte sequences, and as many of words.
+BINS = 256
+#: Bytes of a text looked at together.
+PIECE = 1 << 20
+
+
+def text_features(texts: list[str]) -> np.ndarray:
+    """One row per text: how common the three-byte sequences and the words of
+    each hash value are in it (1 from a twentieth on), its length, and the
+    share of distinct words.  Letters count in lower case."""
+    x = np.zeros((len(texts), 2 * BINS + 2), np.float32)
+    bins: dict[bytes, int] = {}
+    for row, text in zip(x, texts):
+        data = text.lower().encode()
+        counts, codes = np.zeros(BINS), np.frombuffer(data, np.uint8)
+        for start in range(0, len(codes) - 2, PIECE):
+            part = codes[start : start + PIECE + 2].astype(np.uint32)
+            triples = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761)
+            counts += np.bincount(triples >> np.uint32(24), minlength=BINS)
+        row[:BINS] = np.minimum(20 * counts / max(len(codes) - 2, 1), 1)
+        words = Counter(data.split())
+        n = max(words.total(), 1)
+        for word, times in words.items():
+            at = bins.get(word)
+            if at is None:
+                at = bins[word] = BINS + zlib.crc32(word) % BINS
+            row[at] += times
+        row[BINS : 2 * BINS] = np.minimum(20 * row[BINS : 2 * BINS] / n, 1)
+        row[-2:] = min(np.log1p(words.total()) / 10, 1), len(words) / n
+    return x
+
+
+def _labelled_features(docs: DataFrame, marks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features and quality of the documents in ``marks``, a bounded table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for quality, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([quality, pa.array([r.tobytes() for r in text_features(texts)], pa.binary())], ["quality", "x"])
+
+    # Rows repeated under one id count once.
+    labelled = docs.select("doc_id", whole("text").alias("text")).join(marks, "doc_id").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("text").alias("text"))
+    rows = labelled.select(F.col("quality").cast("double"), "text").mapInArrow(run, "quality double, x binary").toPandas()
+    return np.frombuffer(b"".join(map(bytes, rows["x"])), np.float32).reshape(len(rows), -1 if len(rows) else 2 * BINS + 2), rows["quality"].to_numpy(float)
 
 
 def _logit(p: Column) -> Column:
@@ -79,20 +105,19 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", p
     the posteriors use all documents.  NULL texts count as empty, NULL sites
     and paths as places of their own.  Without labels every document gets an
     even chance, and stays."""
-    texts = text_features(docs.select("doc_id", F.col(site).alias("site"), F.col(path).alias("path"), "text"))
-    texts = stored(texts, "quality_classifier")
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = hashed_sample(texts.join(marks, "doc_id"), max_labelled).select("features", "quality").toPandas()
-    y = sample["quality"].to_numpy(float)
-    width = texts.select(F.size("features").alias("n")).head()
-    x = np.array(sample["features"].tolist(), dtype=float).reshape(len(y), -1 if len(y) else (width["n"] if width else 1))
+    picked = stored(hashed_sample(marks.join(docs.select("doc_id").distinct(), "doc_id"), max_labelled), "quality_classifier")
+    x, y = _labelled_features(docs, picked)
     weights = fit(x, y, ridge=0.1)
     prior = (y.sum() + 0.5) / (len(y) + 1)
-    log_odds = F.lit(float(weights[-1]))
-    for i, w in enumerate(weights[:-1]):
-        log_odds = log_odds + F.lit(float(w)) * F.col("features")[i]
-    judged = texts.select("doc_id", "site", "path", log_odds.alias("log_odds"))
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([keys, pa.array(predict(text_features(texts), weights), pa.float64())], ["key", "log_odds"])
+
+    keys = F.struct(F.col("doc_id"), F.col(site).alias("site"), F.col(path).alias("path")).alias("key")
+    kinds = docs.select(keys).schema["key"].dataType.simpleString()
+    judged = stored(docs.select(keys, "text").mapInArrow(judge, f"key {kinds}, log_odds double").select("key.*", "log_odds"), "quality_classifier")
     paths = stored(judged.groupBy("site", "path").agg(F.count("*").alias("n"), F.sum(_probability(F.col("log_odds"))).alias("good")), "quality_classifier")
     n, good = paths.agg(F.sum("n"), F.sum("good")).first()
     corpus = F.lit(good / n if n else prior)

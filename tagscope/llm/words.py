@@ -32,11 +32,6 @@ def word_array(text: Column) -> Column:
     return F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
 
 
-def word_count(text: Column) -> Column:
-    """The number of words, without building them."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids and texts (columns 0 and 1) in slices of about ``size`` text bytes
     at most, which bounds what a task holds at once; a longer text comes

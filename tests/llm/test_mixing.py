@@ -4,30 +4,31 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tagscope.llm.mixing import find_weights, mix_sources
+from tagscope.llm.mixing import find_weights, mix_sources, token_count
 from tests.llm.rows import documents, sentence
 
 
-def _sources(spark, words):
-    return spark.createDataFrame(list(words.items()), "source string, words long")
+def _sources(spark, tokens):
+    return spark.createDataFrame(list(tokens.items()), "source string, tokens long")
 
 
 def test_target_entropy(spark):
-    words = {"a": 900_000, "b": 90_000, "c": 10_000}
-    found = find_weights(_sources(spark, words), target_entropy=0.8)
-    weights = [(w / 1e6) ** found.exponent / found.total for w in words.values()]
+    tokens = {"a": 900_000, "b": 90_000, "c": 10_000}
+    found = find_weights(_sources(spark, tokens), target_entropy=0.8)
+    weights = [(w / 1e6) ** found.exponent / found.total for w in tokens.values()]
     assert sum(weights) == pytest.approx(1)
     assert -sum(w * math.log(w) for w in weights) == pytest.approx(0.8, abs=1e-6)
 
 
 def test_repetition_limit(spark):
-    words = {"a": 900_000, "b": 90_000, "c": 10_000}
-    found = find_weights(_sources(spark, words), max_repeats=3.0)
-    passes = {s: found.budget * (w / 1e6) ** found.exponent / found.total / w for s, w in words.items()}
+    tokens = {"a": 900_000, "b": 90_000, "c": 10_000}
+    found = find_weights(_sources(spark, tokens), max_repeats=3.0)
+    passes = {s: found.budget * (w / 1e6) ** found.exponent / found.total / w for s, w in tokens.items()}
     assert passes["a"] == pytest.approx(1) and passes["c"] == pytest.approx(3, abs=1e-6)
     with pytest.raises(ValueError):
-        find_weights(_sources(spark, words), max_repeats=1.0, budget=5e6)
+        find_weights(_sources(spark, tokens), max_repeats=1.0, budget=5e6)
 
 
 def test_documents_are_passed_as_often_as_their_source_should_be(spark):
@@ -46,5 +47,16 @@ def test_documents_are_passed_as_often_as_their_source_should_be(spark):
 
 def test_budget_below_one_pass_takes_a_part(spark):
     docs = documents(spark, [sentence(i, 20) for i in range(3000)])
-    rows = mix_sources(docs, max_repeats=2.0, budget=30_000.0).collect()
+    rows = mix_sources(docs, max_repeats=2.0, budget=30_000.0, tokens=F.size(F.split("text", " "))).collect()
     assert len(rows) == len({r["doc_id"] for r in rows}) == pytest.approx(1500, rel=0.02)
+
+
+def test_a_source_without_spaces_gets_its_share(spark):
+    texts = ["the river rose in the night", "河水在夜里上涨，田野被淹", "theriverroseinthenight" * 9, "12345 !!", " \n", ""]
+    found = documents(spark, texts).select("doc_id", token_count(F.col("text"))).collect()
+    assert [n for _, n in sorted(found)] == [6, 12, 33, 3, 0, 0]
+    # Without spaces and with them, equal texts are passed about equally often.
+    spaced = [sentence(i, 40) for i in range(600)]
+    docs = documents(spark, spaced, source="spaced").unionByName(documents(spark, [t.replace(" ", "") for t in spaced], first_id=1000, source="joined"))
+    uses = Counter(r["source"] for r in mix_sources(docs, max_repeats=2.0).collect())
+    assert uses["joined"] == pytest.approx(uses["spaced"], rel=0.1)

@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 
 from tagscope.functions.days import day_range, may_normalize_between
 from tagscope.operators import history as H
+from tagscope.operators.forecast import forecast_tags
 from tagscope.operators.rolling import rolling_rules
 from tagscope.plans.rules import DAILY_RULE_SCHEMA
 from tagscope.sinks.progress import completed_keys, mark_completed
 from tagscope.sinks.tables import read_days, replace_days, replace_table
-from tagscope.sources.tables import history, observations
+from tagscope.sources.tables import history, observations, points
 
 # The archive holds 26 whole weeks, Monday to Sunday.
 DEFAULT_HISTORY_START = "2019-11-25"
@@ -50,6 +51,13 @@ def tag_reach_changes(
     return H.reach_changes(H.weekly_reach(H.sightings(history(spark, root))), start, end, factor)
 
 
+def tag_forecast(spark: SparkSession, root: str, week_start: str = "2020-05-18") -> DataFrame:
+    """The probability that each address carries each scoring tag in the seven
+    days from ``week_start``, so that likely high scorers can be watched
+    before they score."""
+    return forecast_tags(H.sightings(history(spark, root)), points(spark, root), week_start)
+
+
 def association_rules_rolling(
     spark: SparkSession,
     root: str,

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tagscope.functions.days import check_day_text, may_normalize_between, normalize_day
 from tagscope.operators import rules as R
 from tagscope.operators.names import merged_names, with_merged_names
+from tagscope.operators.recommend import recommend_items
 from tagscope.session import stored
 from tagscope.sinks.tables import read_days, replace_days, replace_table
 from tagscope.sources.slices import slice_normalized_day
@@ -88,6 +89,13 @@ def merged_item_names(spark: SparkSession, root: str, output: str | None = None)
     return names
 
 
+def item_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` items to recommend to each subject, learned from what all
+    subjects chose.  Spellings of one item count as that item."""
+    rows = subject_items(spark, root)
+    return recommend_items(with_merged_names(rows, stored(merged_names(rows), "merged_names")), n)
+
+
 def association_rules_items(
     spark: SparkSession, root: str, min_support: float = 0.01, min_confidence: float = 0.5, counting: str = "distinct"
 ) -> DataFrame:

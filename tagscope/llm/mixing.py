@@ -23,15 +23,14 @@ from tagscope.session import stored
 BLOCKS = 256
 
 
-#: What counts as a token where no count is given, close to the pieces of a subword vocabulary: one character of a
-#: script written without spaces, up to six other letters, up to three digits, or up to four signs.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-TOKEN = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,6}}|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]{{1,4}}"
+#: Bytes that a token of a byte-level vocabulary stands for, about.
+TOKEN_BYTES = 4
 
 
 def token_count(text: Column) -> Column:
-    """The number of tokens of a text, without a vocabulary."""
-    return F.regexp_count(text, F.lit(TOKEN)).cast("long")
+    """The number of tokens of a text, estimated from its bytes: scripts
+    without spaces count like others, and no vocabulary is needed."""
+    return F.ceil(F.octet_length(text) / TOKEN_BYTES)
 
 
 @dataclass(frozen=True)

@@ -54,9 +54,9 @@ def test_budget_below_one_pass_takes_a_part(spark):
 def test_a_source_without_spaces_gets_its_share(spark):
     texts = ["the river rose in the night", "河水在夜里上涨，田野被淹", "theriverroseinthenight" * 9, "12345 !!", " \n", ""]
     found = documents(spark, texts).select("doc_id", token_count(F.col("text"))).collect()
-    assert [n for _, n in sorted(found)] == [6, 12, 33, 3, 0, 0]
-    # Without spaces and with them, equal texts are passed about equally often.
+    assert [n for _, n in sorted(found)] == [7, 9, 50, 2, 1, 0]
+    # Without spaces, equal texts have an eighth fewer bytes and are passed that much more often, not twice.
     spaced = [sentence(i, 40) for i in range(600)]
     docs = documents(spark, spaced, source="spaced").unionByName(documents(spark, [t.replace(" ", "") for t in spaced], first_id=1000, source="joined"))
     uses = Counter(r["source"] for r in mix_sources(docs, max_repeats=2.0).collect())
-    assert uses["joined"] == pytest.approx(uses["spaced"], rel=0.1)
+    assert uses["joined"] == pytest.approx(uses["spaced"], rel=0.2)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tagscope.operators import profiles as P
+from tagscope.plans.profiles import ip_activity_span
 
 SCHEMA = "ipid STRING, tagid STRING, tagweight STRING, dt STRING, ingest_ts TIMESTAMP"
 
@@ -59,3 +60,13 @@ def test_tag_list_text(spark):
     df = obs(spark, [("a", "t2", "1", "d"), ("a", "t1", None, "d"), ("a", "T0", "3", "d")])
     assert P.tag_list_texts(df).first().tag_list == "{T0:3, t1, t2:1}"
     assert P.tag_list_texts(df).where(F.col("ipid") == "a").count() == 1
+
+
+def test_activity_span_counts_days_and_tags_apart(spark, scratch):
+    rows = [("1.1.1.1", "a", "2020-06-07"), ("1.1.1.1", "a", "2020-6-8"), ("1.1.1.1", None, "2020-06-08"), ("1.1.1.2", None, "2020-06-07"), ("1.1.1.2", "b", "junk")]
+    obs = spark.createDataFrame(rows, "ipid STRING, tagid STRING, dt STRING")
+    obs.selectExpr("ipid", "tagid", "'1' AS tagweight", "dt", "timestamp'2020-06-07 10:00:00' AS ingest_ts").write.parquet(f"{scratch}/profile_tag_ip.parquet")
+    found = ip_activity_span(spark, scratch)
+    assert {(r.ipid, r.active_days, r.n_rows, r.n_tags) for r in found.collect()} == {("1.1.1.1", 2, 3, 1), ("1.1.1.2", 1, 1, 0)}
+    # Counting both at once would copy every row for each count.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

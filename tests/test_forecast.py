@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tagscope.operators import recommend
 from tagscope.operators.forecast import forecast_tags
 from tagscope.operators.history import sightings
 from tagscope.operators.names import merged_names, with_merged_names
@@ -85,3 +86,10 @@ def test_few_items_are_all_recommended(spark):
     found = recommend_items(spark.createDataFrame(rows, "subject string, item string")).collect()
     assert sorted(map(tuple, found)) == [("one", 1, "b"), ("one", 2, "c")]
     assert recommend_items(spark.createDataFrame([], "subject string, item string")).count() == 0
+
+
+def test_candidates_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([(f"s{i % 9}", f"i{i % 7}") for i in range(40)], "subject string, item string")
+    plan = recommend_items(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

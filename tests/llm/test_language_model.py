@@ -4,10 +4,12 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tagscope.llm.language_model import score_texts
+from tagscope.session import shared_dir
 from tests.conftest import data_dir
 from tests.llm.rows import documents
 
@@ -69,3 +71,13 @@ def test_unseen_texts_score_better_than_by_single_words(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     r = score_texts(docs).where("held_out").selectExpr("sum(score) s", "sum(base_score) b").first()
     assert r["s"] > r["b"]
+
+
+def test_stored_tables_stay_smaller_than_the_texts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"t{rng.randrange(3000)}" for _ in range(2000)) for _ in range(400)]  # most pairs occur once
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    assert score_texts(documents(spark, texts)).count() == len(texts)
+    assert size() - before < sum(map(len, texts))
